@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, sf_dir
+from support import assert_same_rows, sf_dir
 from tideline.plans import authors, content
 from tideline.plans import authors_sql as sql
 

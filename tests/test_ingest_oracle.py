@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from support import assert_same_rows, sf_dir
 from tideline.plans import ingest
 from tideline.plans import ingest_sql as sql
 
@@ -29,7 +29,5 @@ CASES = [
 @pytest.mark.parametrize("job,query", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_matches_sql(spark, job, query, scale):
-    from conftest import sf_dir
-
     root = sf_dir(scale)
     assert_same_rows(job(spark, root), query, root)
