@@ -1,0 +1,36 @@
+"""The per-author state function of the new-author stream.
+
+This module is pickled by value, so Python workers run it without having the
+package installed; it depends on pandas only.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+ORDER = ["landed_at", "fetch_id", "pos"]
+OUTPUT = ["author_id", "landed_at", "polled_at", "list_id", "screen_name"]
+
+
+def first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit an author's earliest delivery of this micro-batch, once per author ever."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        top = pdf.sort_values(ORDER).head(1)
+        if best is None or tuple(top[ORDER].iloc[0]) < tuple(best[ORDER].iloc[0]):
+            best = top
+    if best is None:
+        return
+    state.update((True,))
+    yield best[OUTPUT]
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
