@@ -1,7 +1,8 @@
 """Near-duplicate detection by word shingles, MinHash and banded locality-sensitive hashing.
 
-Posts whose shingle sets are identical are first collapsed to one
-representative set, so repeated bodies (retweets copy an earlier body) never
+Shingles are hashed to 64 bits (a collision between two distinct shingles of
+the compared posts has probability about 2^-64 per pair). Posts whose shingle
+sets are identical are first collapsed to one representative set, so repeated bodies (retweets copy an earlier body) never
 produce candidate pairs; only distinct sets go through LSH. Candidates that
 share a band are verified with the exact Jaccard similarity, so every
 returned pair truly qualifies. With 20 bands of 5 rows, a pair at similarity
@@ -10,32 +11,40 @@ returned pair truly qualifies. With 20 bands of 5 rows, a pair at similarity
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tideline.functions.text import normalized_words
+from tideline.operators import minhash_udf
 
 BANDS = 20
 ROWS = 5
 
 
-def shingles(body: Column, width: int = 3) -> Column:
-    """Distinct ``width``-word shingles; a body with fewer words is one shingle of all of them."""
-    words = normalized_words(body)
-    n = F.size(words)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - width + 1, F.lit(1))),
-        lambda i: F.array_join(F.slice(words, i, width), " "),
-    )
-    return F.array_sort(F.array_distinct(grams))
+def hashed_shingles(body: Column, width: int = 3) -> Column:
+    """Sorted distinct 64-bit hashes of a body's word shingles.
 
+    Words are normalized by Spark expressions; the shingles are hashed in
+    Arrow batches. A body with fewer than ``width`` words is one shingle.
+    """
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def _hash(words: pd.Series) -> pd.Series:
+        return minhash_udf.shingle_hashes(words, width)
+
+    return _hash(normalized_words(body))
 
-def minhash(shingle_set: Column, k: int) -> Column:
-    """k MinHash values: the least seeded 64-bit hash of the set, per seed 0..k-1."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: F.array_min(F.transform(shingle_set, lambda s: F.xxhash64(s, i))),
-    )
+
+def minhash_of_hashes(hashes: Column, k: int) -> Column:
+    """k MinHash values of a shingle-hash set, computed with numpy in Arrow batches."""
+
+    @F.pandas_udf(T.ArrayType(T.LongType()))
+    def _sig(hs: pd.Series) -> pd.Series:
+        return minhash_udf.minhash_signatures(hs, k)
+
+    return _sig(hashes)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -53,11 +62,13 @@ def near_duplicate_pairs(
     ``posts`` has ``id`` (numeric text), ``id_num`` and ``body``; ids are
     ordered as numbers, id_a < id_b.
     """
-    sets = posts.select("id", "id_num", shingles(F.col("body")).alias("sh")).withColumn(
-        "set_key", F.xxhash64(F.array_join("sh", "\u0001"))
+    sets = posts.select("id", "id_num", hashed_shingles(F.col("body")).alias("sh")).withColumn(
+        "set_key", F.xxhash64("sh")
     )
     reps = sets.groupBy("set_key", "sh").agg(F.count(F.lit(1)).alias("_n"))
-    reps = reps.select("set_key", "sh").withColumn("mh", minhash(F.col("sh"), bands * rows))
+    reps = reps.select("set_key", "sh").withColumn(
+        "mh", minhash_of_hashes(F.col("sh"), bands * rows)
+    )
     banded = reps.select(
         "set_key",
         F.posexplode(
@@ -83,8 +94,8 @@ def near_duplicate_pairs(
     )
     members = sets.select("set_key", "id", "id_num")
     across = (
-        verified.join(members.withColumnRenamed("set_key", "ka").withColumnRenamed("id", "ia").withColumnRenamed("id_num", "na"), "ka")
-        .join(members.withColumnRenamed("set_key", "kb").withColumnRenamed("id", "ib").withColumnRenamed("id_num", "nb"), "kb")
+        verified.join(members.toDF("ka", "ia", "na"), "ka")
+        .join(members.toDF("kb", "ib", "nb"), "kb")
         .select("ia", "na", "ib", "nb", "similarity")
     )
     within = (

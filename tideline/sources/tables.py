@@ -11,14 +11,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tideline.schemas import TABLE_SCHEMAS
 
+# Tables whose rows carry enough per-row work to be worth spreading over the cores.
+SPREAD_TABLES = {"timeline_pages", "log_records", "page_lines"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A table landed as a few large row groups is read by a few tasks, and the
+    per-row work before the first shuffle (unwrapping, validation, JSON)
+    would run on those alone. Only then are the rows dealt round-robin over
+    the cores; a scan that already has enough splits, as any large table
+    does, is left untouched and costs no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One ingest table by name, read with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
+    if name in SPREAD_TABLES:
+        df = spread_small_scan(df)
+    return df
 
 
 def timeline_pages(spark: SparkSession, root: str) -> DataFrame:
