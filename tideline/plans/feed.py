@@ -481,5 +481,6 @@ def post_sample_per_list(
     same seed, and does not depend on how the data is partitioned.
     """
     d = pg.deliveries(_pages(spark, root)).select("list_id", "id").distinct()
-    u = (F.xxhash64(F.lit(seed), "list_id", "id") & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    bits = F.xxhash64(F.lit(seed), "list_id", "id").bitwiseAND(F.lit((1 << 53) - 1))
+    u = bits / F.lit(float(1 << 53))
     return d.where(u < F.lit(fraction))

@@ -82,12 +82,14 @@ times AS (SELECT DISTINCT list_id, poll_interval_s, polled_at FROM pp),
 gaps AS (SELECT list_id, poll_interval_s,
                 {_secs('polled_at', 'lag(polled_at) OVER (PARTITION BY list_id ORDER BY polled_at)')} AS gap
          FROM times),
-g AS (SELECT list_id, avg(gap) AS mean_gap_s, max(gap) AS max_gap_s,
+g AS (SELECT list_id, max(gap) AS max_gap_s,
              count(*) FILTER (WHERE gap > 2 * poll_interval_s) AS late_gaps
-      FROM gaps WHERE gap IS NOT NULL GROUP BY list_id)
-SELECT p.list_id, p.poll_interval_s, p.polls, g.mean_gap_s, g.max_gap_s,
+      FROM gaps WHERE gap IS NOT NULL GROUP BY list_id),
+m AS (SELECT list_id, {_secs('max(polled_at)', 'min(polled_at)')} / (count(*) - 1) AS mean_gap_s
+      FROM times GROUP BY list_id HAVING count(*) >= 2)
+SELECT p.list_id, p.poll_interval_s, p.polls, m.mean_gap_s, g.max_gap_s,
        coalesce(g.late_gaps, 0) AS late_gaps
-FROM polls p LEFT JOIN g USING (list_id)
+FROM polls p LEFT JOIN g USING (list_id) LEFT JOIN m USING (list_id)
 WHERE p.polls >= 2"""
 
 POLL_GAP_DETECTION_SQL = f"""WITH {DELIVERIES_CTE},

@@ -48,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     is invisible to executors and lost with the machine.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
