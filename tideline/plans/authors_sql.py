@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the author and body reports return."""
+"""Independent SQL (DuckDB dialect) stating what the author and body reports return."""
 
 from tideline.plans.ingest_sql import DELIVERIES_CTE
 

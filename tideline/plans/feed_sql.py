@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the poll and delivery reports return."""
+"""Independent SQL (DuckDB dialect) stating what the poll and delivery reports return."""
 
 from tideline.plans.ingest_sql import DELIVERIES_CTE, PAGE_ELEMENTS_CTE, VALID_POST_SQL
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ingest jobs return.
+"""Independent SQL (DuckDB dialect) stating what the ingest jobs return.
 
 Each constant is an independent statement of one job's result over the ingest
 tables registered as views under their own names. Tests run the Spark job

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the log jobs and post-table reports return."""
+"""Independent SQL (DuckDB dialect) stating what the log jobs and post-table reports return."""
 
 # Log records whose value is a JSON object with a non-null id, decoded by field name.
 DECODED_CTE = """

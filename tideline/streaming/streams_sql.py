@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for streaming jobs whose final result is a batch result.
+"""Independent SQL (DuckDB dialect) for streaming jobs whose final result is a batch result.
 
 Whatever the micro-batches, these streams end with the rows stated here.
 """
