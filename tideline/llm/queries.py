@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import exact, jaccard, packing, pieces, quality, shards, site_tree, token_counts
+from tideline.llm import exact, jaccard, packing, pieces, quality, shards, site_tree, suffixes, token_counts
 from tideline.llm.common import table
 from tideline.session import scratch_path
 
@@ -73,3 +73,9 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to, and its number of links."""
     return jaccard.similar_documents(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without passages of 400 bytes that occur elsewhere."""
+    cut = suffixes.without_repeats(table(spark, root, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
