@@ -26,6 +26,15 @@ PRIME = 560974355774337031684111076436167989
 PIECE = 1 << 20
 
 
+def normal_text(text: Column) -> Column:
+    """The text with each run of white space as one space; null is empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE, " ")
+
+
+def normal_sha256(text: Column) -> Column:
+    return F.sha2(normal_text(text), 256)
+
+
 def fingerprint(data: bytes, prime: int = PRIME) -> int:
     return int.from_bytes(data, "big") % prime
 
@@ -122,9 +131,7 @@ def exact_duplicates(docs: DataFrame, piece: int = PIECE, prime: int = PRIME) ->
     kept only if no other row has their text. A null text counts as empty, and
     empty texts equal one another. Other columns of ``docs`` are not read.
     """
-    texts = docs.select(
-        "doc_id", F.regexp_replace(F.coalesce("text", F.lit("")), SPACE, " ").alias("text")
-    )
+    texts = docs.select("doc_id", normal_text(F.col("text")).alias("text"))
     prints = materialize(fingerprints(texts, piece, prime), "fingerprints")
     colliding = materialize(_colliding(texts, prints, piece), "colliding")
     key = ["print", "n_bytes", "variant"]

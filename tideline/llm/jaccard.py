@@ -50,8 +50,8 @@ def _word_hashes() -> _WordHashes:
     return _WordHashes()
 
 
-def shingle_set(text: str, width: int = WIDTH) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the windows of ``width`` words; fewer words are one window."""
+def shingles(text: str, width: int = WIDTH) -> np.ndarray:
+    """64-bit hashes of the windows of ``width`` words, in order; fewer words are one window."""
     hashes, words = _word_hashes(), text.split()
     if len(hashes) > 500_000:
         hashes.clear()
@@ -63,7 +63,12 @@ def shingle_set(text: str, width: int = WIDTH) -> np.ndarray:
     for i in range(min(width, len(words))):
         mixed = (mixed ^ codes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    return mixed
+
+
+def shingle_set(text: str, width: int = WIDTH) -> np.ndarray:
+    """The distinct shingles of a text, sorted."""
+    return np.unique(shingles(text, width))
 
 
 @lru_cache(maxsize=1)
@@ -71,9 +76,9 @@ def _multipliers(k: int) -> np.ndarray:
     return np.random.default_rng(5).integers(0, 2**63, k, "u8") * np.uint64(2) + np.uint64(1)
 
 
-def minhash(shingles: np.ndarray, k: int = BANDS * ROWS) -> np.ndarray:
+def minhash(values: np.ndarray, k: int = BANDS * ROWS) -> np.ndarray:
     """k MinHash values of 32 bits."""
-    least = [(shingles * a).min() for a in _multipliers(k)]
+    least = [(values * a).min() for a in _multipliers(k)]
     return (np.array(least, "u8") >> np.uint64(32)).astype("<u4")
 
 
@@ -83,10 +88,10 @@ SIGNED = "set_key long, n_shingles int, signature binary"
 def _signed(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
-        shingles = shingle_set(text)
-        if len(shingles):
-            key = np.bitwise_xor.reduce(shingles * (shingles >> np.uint64(7) | np.uint64(1)))
-            rows.append((int(key.astype("i8")), len(shingles), minhash(shingles).tobytes()))
+        values = shingle_set(text)
+        if len(values):
+            key = np.bitwise_xor.reduce(values * (values >> np.uint64(7) | np.uint64(1)))
+            rows.append((int(key.astype("i8")), len(values), minhash(values).tobytes()))
         else:
             rows.append((None, 0, None))
     return pd.DataFrame(rows, columns=["set_key", "n_shingles", "signature"]).astype(

@@ -8,6 +8,8 @@ is one that is too short or mostly repeats itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,10 +101,12 @@ def good_line(line: Column) -> Column:
     )
 
 
-def clean_lines(docs: DataFrame, min_words: int = 50, max_lost: float = 0.3) -> DataFrame:
+def clean_lines(
+    docs: DataFrame, min_words: int = 50, max_lost: float = 0.3, carry: Sequence[str] = ()
+) -> DataFrame:
     """Every row of ``docs`` with its counts, its verdict and its cleaned text.
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    Returns doc_id, carried (a struct of the columns in ``carry``), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, kept, clean_text. ``base_failed`` marks texts of fewer than
     ``min_words`` words and texts with over half their words in repeated 3-word
     windows; ``kept`` also needs that the removed lines hold at most
@@ -112,6 +116,7 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_lost: float = 0.3) ->
     text = F.coalesce(F.col("text"), F.lit(""))
     counted = docs.select(
         "doc_id",
+        F.struct("doc_id", *carry).alias("carried"),
         F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"),
         F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
         _count(text, SYMBOLS).cast("long").alias("n_symbols"),
@@ -125,6 +130,7 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_lost: float = 0.3) ->
         ).alias("lines"),
     ).select(
         "doc_id",
+        "carried",
         "word_chars",
         "n_symbols",
         "lines",
@@ -141,6 +147,7 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_lost: float = 0.3) ->
     enough = F.length("lines.text") >= F.col("lines.before") * (1 - max_lost)
     return counted.select(
         "doc_id",
+        "carried",
         F.col("words.n").alias("n_words"),
         "word_chars",
         "n_symbols",

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import exact, jaccard, packing, pieces, quality, shards, site_tree, suffixes, token_counts
+from tideline.llm import exact, jaccard, packing, passages, pieces, quality, shards, site_tree, suffixes, token_counts
 from tideline.llm.common import table
 from tideline.session import scratch_path
 
@@ -36,7 +36,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether it is fit to keep."""
-    return quality.clean_lines(table(spark, root, "documents")).drop("clean_text")
+    return quality.clean_lines(table(spark, root, "documents")).drop("carried", "clean_text")
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -77,5 +77,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document is left without passages of 400 bytes that occur elsewhere."""
-    cut = suffixes.without_repeats(table(spark, root, "documents"))
-    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    return suffixes.without_repeats(table(spark, root, "documents")).drop("carried", "text")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words and more that nearly repeat one in another document."""
+    return passages.similar_passages(table(spark, root, "documents"))

@@ -19,8 +19,9 @@ one holds only suffixes that matter:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -212,37 +213,46 @@ def _contents(length: int):
 
 
 def _cut(length: int):
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, text string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
         rows = []
         for text, spans in zip(texts, found):
             data, kept, end, merged = text.encode(), [], 0, 0
-            for span in sorted((s["first"], s["last"] + length) for s in (() if spans is None else spans)):
+            found_in = [] if spans is None else spans
+            for span in sorted((s["first"], s["last"] + length) for s in found_in):
                 if span[0] > end or not merged:
                     kept.append(data[end : span[0]])
                     merged += 1
                 end = max(end, span[1])
             kept.append(data[end:])
             left = b"".join(kept)
-            rows.append((len(data), len(data) - len(left), merged, left))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            digest = sha256(left).hexdigest()
+            rows.append((len(data), len(data) - len(left), merged, digest, left.decode(errors="ignore")))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "text"])
 
     return cut
 
 
 def without_repeats(
-    docs: DataFrame, length: int = 400, lead: int = LEAD, crowd: int = CROWD
+    docs: DataFrame,
+    length: int = 400,
+    carry: Sequence[str] = (),
+    lead: int = LEAD,
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``.
+    """(doc_id, carried, n_bytes, n_removed, n_spans, kept_sha256, text) for every row of ``docs``.
 
     Texts are taken as UTF-8 bytes. Every byte covered by a string of ``length``
     bytes that also starts elsewhere, in the same text or another, is removed;
-    ``n_spans`` counts the stretches removed and ``kept`` has the other bytes.
-    Matches never cross texts. A null text is empty. Repeated rows are copies of
+    ``n_spans`` counts the stretches removed. ``kept_sha256`` is that of the
+    other bytes; ``text`` has them as text, without characters that were cut in
+    half. ``carried`` is a struct of the columns named in ``carry``. Matches
+    never cross texts. A null text is empty. Repeated rows are copies of
     each other, and so lose all their strings of that length.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select("doc_id", text.alias("text")).withColumns(
+    carried = F.struct(F.col("doc_id"), *carry).alias("carried")
+    texts = docs.select("doc_id", text.alias("text"), carried).withColumns(
         {"k1": F.xxhash64("doc_id", "text"), "k2": F.hash("text", "doc_id")}
     )
     long = texts.where(F.octet_length("text") >= length).select(*KEY, "text")
@@ -294,6 +304,6 @@ def without_repeats(
     )
     return (
         texts.join(spans.hint("shuffle_hash"), KEY, "left")
-        .select("doc_id", _cut(length)("text", "spans").alias("cut"))
-        .select("doc_id", "cut.*")
+        .select("doc_id", "carried", _cut(length)("text", "spans").alias("cut"))
+        .select("doc_id", "carried", "cut.*")
     )
