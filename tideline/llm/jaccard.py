@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.common import materialize
+from tideline.llm.hashing import word_hashes
 from tideline.operators.graph import connected_components
 
 WIDTH = 5
@@ -37,31 +38,15 @@ BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
 STEP = 20
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        from xxhash import xxh3_64_intdigest
-
-        value = self[word] = xxh3_64_intdigest(word)
-        return value
-
-
-@lru_cache(maxsize=1)
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def shingles(text: str, width: int = WIDTH) -> np.ndarray:
     """64-bit hashes of the windows of ``width`` words, in order; fewer words are one window."""
-    hashes, words = _word_hashes(), text.split()
-    if len(hashes) > 500_000:
-        hashes.clear()
-    if not words:
-        return np.empty(0, "u8")
-    codes = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
+    words = word_hashes(text)
+    if not len(words):
+        return words
     n = max(1, len(words) - width + 1)
     mixed = np.zeros(n, "u8")
     for i in range(min(width, len(words))):
-        mixed = (mixed ^ codes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
     return mixed
 

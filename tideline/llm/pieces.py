@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from random import Random
 
@@ -26,13 +27,16 @@ from pyspark.sql import functions as F
 MARK = "▁"
 #: A word with the spaces before it; line feeds and trailing spaces stand alone.
 _WORD = re.compile(" *[^ \n]+| +|\n")
+#: Letters with marks behind them, which most vocabularies never merge.
+_MARKED = re.compile("( *[^\\W\\d_]+)([.,!?]+)")
+_MIXED = re.compile("[^\\W\\d_][.,!?]")
 #: Modulus of the keyed hash, a Mersenne prime.
 PRIME = 2**61 - 1
 #: Words of up to so many characters use the simpler agenda.
 SHORT = 40
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
-ENCODED = "variant int, n_tokens int, ids array<int>, lossless boolean"
+ENCODED = "doc_id long, variant int, n_tokens int, ids array<int>, lossless boolean"
 
 
 class Pieces:
@@ -61,6 +65,7 @@ class Pieces:
         best_first = sorted(scores, key=lambda piece: -scores[piece])
         self.order = {piece: n for n, piece in enumerate(best_first)}
         self.never = len(self.order)
+        self.marks_apart = not any(_MIXED.search(piece) for piece in self.order)
         self.limit = round(dropout * PRIME)
         self.key = [Random(f"{seed} {part}").randrange(1, PRIME) for part in "abc"]
         self.words = words
@@ -116,6 +121,8 @@ class Pieces:
         return symbols
 
     def _ids(self, word: str) -> bytes:
+        if self.marks_apart and (found := _MARKED.fullmatch(word)):
+            return b"".join([self._known(part) for part in found.groups()])
         out = []
         for symbol in self.split(word):
             if symbol in self.ids:
@@ -124,18 +131,18 @@ class Pieces:
                 out.extend(self.bytes[b] for b in symbol.encode())
         return b"".join(out)
 
+    def _known(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self._ids(word)
+        return ids
+
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, "<i4")
         if len(self.known) > self.words:
             self.known.clear()
-        known, out = self.known, []
-        for word in _WORD.findall(" " + text):
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._ids(word)
-            out.append(ids)
-        return np.frombuffer(b"".join(out), "<i4")
+        return np.frombuffer(b"".join(map(self._known, _WORD.findall(" " + text))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.spelled[i] for i in ids.tolist()]).decode()[1:]
@@ -143,7 +150,7 @@ class Pieces:
 
 @lru_cache(maxsize=16)
 def _pieces(path: str, dropout: float, seed: int) -> Pieces:
-    return Pieces(path, dropout, seed, words=300_000)
+    return Pieces(path, dropout, seed, words=200_000)
 
 
 def encode_documents(
@@ -158,15 +165,21 @@ def encode_documents(
     text back. Null and empty texts have no tokens. Repeated rows get equal ids.
     """
 
-    @F.pandas_udf(ENCODED)
-    def encode(variant: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for v, text in zip(variant, texts):
-            pieces = _pieces(model, dropout, seed + v)
-            ids = pieces.encode(text)
-            rows.append((v, len(ids), ids, pieces.decode(ids) == text))
-        return pd.DataFrame(rows, columns=["variant", "n_tokens", "ids", "lossless"])
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                rows = []
+                for doc, v, text in zip(part["doc_id"], part["variant"], part["text"]):
+                    pieces = _pieces(model, dropout, seed + v)
+                    ids = pieces.encode(text)
+                    rows.append((doc, v, len(ids), ids, pieces.decode(ids) == text))
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in ENCODED.split(", ")])
 
     variant = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(variants)).cast("int")
-    encoded = encode(variant, F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
+    texts = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        variant.alias("variant"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    return texts.mapInPandas(encode, ENCODED)

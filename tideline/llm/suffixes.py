@@ -20,7 +20,6 @@ one holds only suffixes that matter:
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -29,10 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.common import materialize
+from tideline.llm.hashing import SEGMENT, Hashes, mix
 
 LEAD = 48
-#: Strings of a text that are handled at once; positions then fit the low bits of a hash.
-SEGMENT = 1 << 20
 #: Runs with the same beginning that one task may compare.
 CROWD = 50_000
 
@@ -42,40 +40,6 @@ STRINGS = "k1 long, k2 int, start int, string long"
 KEY = ["k1", "k2"]
 
 
-@lru_cache(maxsize=1)
-def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number per byte, and the powers of the hash base and of its inverse."""
-    base, powers = 0x9E3779B97F4A7C15, []
-    for b in (base, pow(base, -1, 2**64)):
-        table, n = np.ones(2 * SEGMENT, "u8"), 1
-        while n < len(table):
-            table[n : 2 * n] = table[:n] * np.uint64(pow(b, n, 2**64))
-            n *= 2
-        powers.append(table)
-    return np.random.default_rng(9).integers(0, 2**63, 256, "u8") * np.uint64(2) + np.uint64(1), *powers
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ x >> np.uint64(32)
-
-
-class Hashes:
-    """Hashes of any substring of ``data``, from sums over its prefixes."""
-
-    def __init__(self, data: np.ndarray):
-        values, powers, self.inverse = _tables()
-        self.sums = np.zeros(len(data) + 1, "u8")
-        np.cumsum(values[data] * powers[: len(data)], out=self.sums[1:])
-
-    def of(self, start, stop) -> np.ndarray:
-        return _mix((self.sums[stop] - self.sums[start]) * self.inverse[start])
-
-    def each(self, length: int) -> np.ndarray:
-        n = len(self.sums) - length
-        return _mix((self.sums[length:] - self.sums[:n]) * self.inverse[:n])
-
-
 def runs(data: np.ndarray, length: int, lead: int) -> tuple[np.ndarray, ...]:
     """(first, last, at, lead, whole) of the runs in a text of up to SEGMENT strings.
 
@@ -97,7 +61,7 @@ def runs(data: np.ndarray, length: int, lead: int) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(places)) - 1
     at = places[first]
     shape = ((at - first) * length + last - first).astype("u8")
-    whole = _mix(hashes.of(first, last + length) ^ _mix(shape))
+    whole = mix(hashes.of(first, last + length) ^ mix(shape))
     return first, last, at, leads[at], whole
 
 
@@ -137,7 +101,7 @@ def _strings(batch: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray,
         keys.append(Hashes(np.frombuffer(content, "u1")).each(length))
     before = (batch["at"] - batch["first"]).to_numpy("i8")[row] - offset
     lead = batch["lead"].to_numpy("i8").astype("u8")[row]
-    return row, offset, _mix(np.concatenate(keys) + _mix(lead + before.astype("u8")))
+    return row, offset, mix(np.concatenate(keys) + mix(lead + before.astype("u8")))
 
 
 def _neighbours(length: int):
