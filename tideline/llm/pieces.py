@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from random import Random
 
@@ -39,6 +39,18 @@ _BYTE = re.compile("<0x([0-9A-F]{2})>")
 ENCODED = "doc_id long, variant int, n_tokens int, ids array<int>, lossless boolean"
 
 
+class _Known(dict):
+    """Ids by word, computed when first asked for."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.compute(word)
+        return ids
+
+
 class Pieces:
     """A vocabulary with its merge ranks; ``dropout`` is the share of merges to skip."""
 
@@ -69,7 +81,7 @@ class Pieces:
         self.limit = round(dropout * PRIME)
         self.key = [Random(f"{seed} {part}").randrange(1, PRIME) for part in "abc"]
         self.words = words
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._ids)
 
     def split(self, word: str) -> list[str]:
         """The word's symbols after all merges that are possible and not skipped."""
@@ -122,7 +134,7 @@ class Pieces:
 
     def _ids(self, word: str) -> bytes:
         if self.marks_apart and (found := _MARKED.fullmatch(word)):
-            return b"".join([self._known(part) for part in found.groups()])
+            return b"".join([self.known[part] for part in found.groups()])
         out = []
         for symbol in self.split(word):
             if symbol in self.ids:
@@ -131,18 +143,12 @@ class Pieces:
                 out.extend(self.bytes[b] for b in symbol.encode())
         return b"".join(out)
 
-    def _known(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.known[word] = self._ids(word)
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, "<i4")
         if len(self.known) > self.words:
             self.known.clear()
-        return np.frombuffer(b"".join(map(self._known, _WORD.findall(" " + text))), "<i4")
+        return np.frombuffer(b"".join(map(self.known.__getitem__, _WORD.findall(" " + text))), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.spelled[i] for i in ids.tolist()]).decode()[1:]
@@ -150,7 +156,7 @@ class Pieces:
 
 @lru_cache(maxsize=16)
 def _pieces(path: str, dropout: float, seed: int) -> Pieces:
-    return Pieces(path, dropout, seed, words=200_000)
+    return Pieces(path, dropout, seed, words=600_000)
 
 
 def encode_documents(
