@@ -36,6 +36,8 @@ BANDS, ROWS = 28, 5
 #: Texts, and shingles, that one block may hold.
 BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
 STEP = 20
+#: Pairs that are compared at once.
+PAIRS = 1 << 18
 
 
 def shingles(text: str, width: int = WIDTH) -> np.ndarray:
@@ -102,20 +104,29 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 def likely_pairs(
     signatures: np.ndarray, side: np.ndarray, threshold: float, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that survive the step-by-step comparison; with two sides, only across them."""
-    if side.any() and not side.all():
-        left, right = np.flatnonzero(~side), np.flatnonzero(side)
-        a, b = np.repeat(left, len(right)), np.tile(right, len(left))
-    else:
-        a, b = np.triu_indices(len(side), 1)
-    matches = np.zeros(len(a), "i4")
-    for at in range(0, signatures.shape[1], STEP):
-        for column in signatures.T[at : at + STEP]:
-            matches += column[a] == column[b]
-        done = min(at + STEP, signatures.shape[1])
-        keep = matches >= least_matches(done, threshold, tolerance)
-        a, b, matches = a[keep], b[keep], matches[keep]
-    return a, b
+    """Pairs of rows that survive the step-by-step comparison, ordered by the first.
+
+    With two sides, only pairs across them are compared.
+    """
+    across = side.any() and not side.all()
+    rows = np.flatnonzero(~side) if across else np.arange(len(side))
+    others = np.flatnonzero(side) if across else rows
+    found = [(np.empty(0, "i4"),) * 2]
+    step = max(1, PAIRS // max(len(others), 1))
+    for start in range(0, len(rows), step):
+        part = rows[start : start + step]
+        a, b = np.repeat(part, len(others)).astype("i4"), np.tile(others, len(part)).astype("i4")
+        if not across:
+            a, b = a[a < b], b[a < b]
+        matches = np.zeros(len(a), "i2")
+        for at in range(0, signatures.shape[1], STEP):
+            for column in signatures.T[at : at + STEP]:
+                matches += column[a] == column[b]
+            done = min(at + STEP, signatures.shape[1])
+            keep = matches >= least_matches(done, threshold, tolerance)
+            a, b, matches = a[keep], b[keep], matches[keep]
+        found.append((a, b))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
 def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -179,8 +190,6 @@ def _verified(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd
             names, codes = np.unique(np.concatenate(sets), return_inverse=True)
             signatures = np.frombuffer(b"".join(pdf["signature"]), "<u4").reshape(len(pdf), -1)
             a, b = likely_pairs(signatures, side, threshold, tolerance)
-            order = np.argsort(a, kind="stable")
-            a, b = a[order], b[order]
             good = np.zeros(len(a), bool)
             held = np.zeros(len(names), bool)
             for at in np.flatnonzero(np.diff(a, prepend=-1)):

@@ -145,7 +145,7 @@ def clean_lines(
         F.col("words.repeated") * 100 > F.col("words.n") * 50
     )
     enough = F.length("lines.text") >= F.col("lines.before") * (1 - max_lost)
-    return counted.select(
+    row = F.struct(
         "doc_id",
         "carried",
         F.col("words.n").alias("n_words"),
@@ -157,3 +157,5 @@ def clean_lines(
         (~failed & enough).alias("kept"),
         F.col("lines.text").alias("clean_text"),
     )
+    # As rows of a generator the results are final: a filter on them doesn't compute them again.
+    return counted.select(F.inline(F.array(row)))
