@@ -32,7 +32,7 @@ def pagerank(
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` (each
     distinct pair once, no self-edges). A node without out-edges spreads its
     rank evenly over all nodes. Iterates until the total absolute change of
-    the ranks is below ``tol``.
+    the ranks is below ``tol``, and fails if that takes over ``max_iter`` rounds.
     """
     nodes = _cut(nodes.select("node").distinct())
     n = nodes.count()
@@ -75,8 +75,8 @@ def pagerank(
         ranks = new.drop("_old")
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iter} iterations")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -131,6 +131,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         if cur == prev:
             break
         prev = cur
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     labels = _both_ways(e).groupBy("src").agg(F.min("dst").alias("m"))
     all_nodes = nodes.select("node").distinct()
     return all_nodes.join(labels, all_nodes["node"] == labels["src"], "left").select(

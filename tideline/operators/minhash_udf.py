@@ -15,10 +15,7 @@ from pyspark import cloudpickle
 
 # Multipliers and offsets of the multiply-shift hash family, one pair per
 # MinHash row, drawn once from a fixed seed so signatures are reproducible.
-_RNG = np.random.default_rng(20240201)
-MAX_K = 512
-_A = _RNG.integers(1, 2**63 - 1, size=MAX_K, dtype=np.int64).astype(np.uint64) | np.uint64(1)
-_B = _RNG.integers(0, 2**63 - 1, size=MAX_K, dtype=np.int64).astype(np.uint64)
+SEED = 20240201
 
 
 def shingle_hashes(words: pd.Series, width: int) -> pd.Series:
@@ -37,7 +34,8 @@ def shingle_hashes(words: pd.Series, width: int) -> pd.Series:
 
 def minhash_signatures(hashes: pd.Series, k: int) -> pd.Series:
     """k MinHash values per row of shingle hashes."""
-    a, b = _A[:k, None], _B[:k, None]
+    draws = np.random.default_rng(SEED).integers(1, 2**63 - 1, size=(k, 2)).astype(np.uint64)
+    a, b = draws[:, :1] | np.uint64(1), draws[:, 1:]
     out = []
     with np.errstate(over="ignore"):
         for hs in hashes:

@@ -15,7 +15,6 @@ from tideline.functions.posts import (
     resolve_author,
     wire_json,
 )
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.pages import valid_page_elements
 from tideline.schemas import DEFAULT_TOPIC, HEADERS, POST_FIELDS
 
@@ -127,7 +126,6 @@ def record_headers(records: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("list_id").alias("_reg_list_id"),
         registry_headers(F.col("attributes")).alias("_reg_headers"),
     )
-    reg = broadcast_if_small(reg)
     joined = records.join(reg, records["list_id"] == reg["_reg_list_id"], "left")
     return joined.withColumn(
         "headers", F.coalesce(F.col("_reg_headers"), F.array().cast(HEADERS))

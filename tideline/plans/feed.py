@@ -9,12 +9,11 @@ large share of all pages is reduced in every task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.posts import post_is_valid
 from tideline.operators import pages as pg
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.ordered import time_bucket, with_previous
 from tideline.operators.quantiles import exact_percentiles
 from tideline.session import use_utc
@@ -136,9 +135,7 @@ def list_cursor_state(spark: SparkSession, root: str) -> DataFrame:
 def page_size_shortfall(spark: SparkSession, root: str) -> DataFrame:
     """Per registered list with usable pages: how often a poll returned fewer posts than asked."""
     pages = _pages(spark, root)
-    registry = broadcast_if_small(
-        tables.followed_lists(spark, root).select("list_id", "page_size")
-    )
+    registry = tables.followed_lists(spark, root).select("list_id", "page_size")
     once = pg.pages_once(pages).where(F.col("valid"))
     out = (
         once.join(registry, "list_id")
@@ -181,9 +178,7 @@ def list_registry_coverage(spark: SparkSession, root: str) -> DataFrame:
 def poll_interval_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per registered list: mean and max gap between polls, and gaps over twice the interval."""
     pages = _pages(spark, root)
-    registry = broadcast_if_small(
-        tables.followed_lists(spark, root).select("list_id", "poll_interval_s")
-    )
+    registry = tables.followed_lists(spark, root).select("list_id", "poll_interval_s")
     once = pg.pages_once(pages).where(
         F.col("list_id").isNotNull() & F.col("polled_at").isNotNull()
     )
@@ -225,9 +220,7 @@ def poll_gap_detection(spark: SparkSession, root: str) -> DataFrame:
     is newer than the previous page's newest valid post.
     """
     pages = _pages(spark, root)
-    registry = broadcast_if_small(
-        tables.followed_lists(spark, root).select("list_id", "page_size")
-    )
+    registry = tables.followed_lists(spark, root).select("list_id", "page_size")
     d = pg.deliveries(pages)
     per_page = d.groupBy("fetch_id", "list_id", "polled_at").agg(
         F.min(F.struct("id_num", "id")).alias("_lo"),
@@ -275,18 +268,18 @@ def page_order_check(spark: SparkSession, root: str) -> DataFrame:
     one that collapses copies of a landed page.
     """
     pages = _pages(spark, root).where(pg.page_is_valid())
-    ids = F.transform(
-        F.filter(F.col("data"), lambda p: post_is_valid(p)),
-        lambda p: p["id_str"].try_cast("bigint"),
-    )
-    checked = pages.select("fetch_id", "list_id", "polled_at", F.size("data").alias("posts"), ids.alias("_ids"))
-    out_of_order = F.exists(
-        F.sequence(F.lit(2), F.greatest(F.size("_ids"), F.lit(2))),
-        lambda i: (F.size("_ids") >= 2) & (F.element_at("_ids", i) >= F.element_at("_ids", i - 1)),
-    )
+    start = F.struct(F.lit(None).cast("bigint").alias("last"), F.lit(False).alias("rose"))
+
+    def step(seen: Column, post: Column) -> Column:
+        id_num = post["id_str"].try_cast("bigint")
+        rose = seen["rose"] | F.coalesce(id_num >= seen["last"], F.lit(False))
+        return F.when(
+            post_is_valid(post), F.struct(id_num.alias("last"), rose.alias("rose"))
+        ).otherwise(seen)
+
     return (
-        checked.where(out_of_order)
-        .select("fetch_id", "list_id", "polled_at", F.col("posts").cast("int").alias("posts"))
+        pages.where(F.aggregate("data", start, step)["rose"])
+        .select("fetch_id", "list_id", "polled_at", F.size("data").cast("int").alias("posts"))
         .dropDuplicates(["fetch_id"])
     )
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tideline.functions.posts import post_fields, post_is_valid, wire_json
 from tideline.operators import pages as pg
 from tideline.operators import records as rec
-from tideline.operators.joins import broadcast_if_small
 from tideline.schemas import DEFAULT_TOPIC, HEADERS, PAGE_LINE, POST_FIELDS
 from tideline.session import scratch_path, use_utc
 from tideline.sinks.log import log_publish, read_file_log
@@ -119,12 +118,10 @@ def ingest_registered_lists(spark: SparkSession, root: str) -> DataFrame:
     """Records of lists active in the registry, routed to the list's topic with its headers."""
     pages = _pages(spark, root)
     registry = tables.followed_lists(spark, root).where(F.col("active"))
-    reg = broadcast_if_small(
-        registry.select(
-            F.col("list_id").alias("_list_id"),
-            F.coalesce(F.col("topic"), F.lit(DEFAULT_TOPIC)).alias("_topic"),
-            rec.registry_headers(F.col("attributes")).alias("headers"),
-        )
+    reg = registry.select(
+        F.col("list_id").alias("_list_id"),
+        F.coalesce(F.col("topic"), F.lit(DEFAULT_TOPIC)).alias("_topic"),
+        rec.registry_headers(F.col("attributes")).alias("headers"),
     )
     posts = rec.post_normalize(pages)
     routed = posts.join(reg, posts["list_id"] == reg["_list_id"], "inner")
@@ -280,7 +277,7 @@ def latest_newest_n(
     )
     bound = n
     if n_by_list is not None:
-        latest = latest.join(broadcast_if_small(n_by_list), "list_id", "left").withColumn(
+        latest = latest.join(n_by_list, "list_id", "left").withColumn(
             "_n", F.coalesce(F.col("n"), F.lit(n))
         )
         top = n_by_list.agg(F.max("n")).first()[0]
@@ -321,7 +318,7 @@ def poll_tick_newest(spark: SparkSession, root: str) -> DataFrame:
     registry = tables.followed_lists(spark, root).select(
         "list_id", F.col("page_size").alias("n")
     )
-    reg = broadcast_if_small(registry)
+    reg = registry
     bound = int(registry.agg(F.max("n")).first()[0] or 20)
     bound = max(bound, 20)
     ranked = (

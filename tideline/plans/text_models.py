@@ -40,10 +40,8 @@ def char_ngrams(body: Column, n: int = 3) -> Column:
     clean = F.lower(body)
     clean = F.regexp_replace(clean, r"https?://\S+|[@#][\p{L}\p{Nd}_]+", " ")
     clean = F.concat(F.lit(" "), F.regexp_replace(clean, r"\s+", " "), F.lit(" "))
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(clean) - n + 1, F.lit(1))),
-        lambda i: clean.substr(i, F.lit(n)),
-    )
+    # The look-ahead finds overlapping n-grams in one pass over the text.
+    return F.regexp_extract_all(clean, F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1))
 
 
 def language_training_set(posts: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tideline.session import checkpoint_root
 from tideline.functions.posts import post_struct_of_columns, wire_json
-from tideline.operators.joins import broadcast_if_small
 from tideline.operators.log import decoded_with_value, latest_decoded, with_created_date
 from tideline.schemas import POST_FIELDS, STORED_POST
 
@@ -56,8 +56,13 @@ def post_table_sink(
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
-    """The post table with its fixed schema (created_date comes from the folder names)."""
-    return spark.read.schema(STORED_POST).parquet(path).select(*TABLE_COLUMNS)
+    """The post table with its fixed schema (created_date comes from the folder names).
+
+    A date that a merge left without posts holds one row without an id, which
+    is no post.
+    """
+    rows = spark.read.schema(STORED_POST).parquet(path).select(*TABLE_COLUMNS)
+    return rows.where(F.col("id").isNotNull())
 
 
 def merge_candidates(records: DataFrame) -> DataFrame:
@@ -93,6 +98,7 @@ def upsert_posts(spark: SparkSession, path: str, records: DataFrame) -> int:
     read the files it replaces. Returns the number of rows inserted or replaced;
     a rerun with the same log returns 0 and changes nothing.
     """
+    checkpoint_root(spark)
     stored = read_post_table(spark, path)
     merged = merged_posts(stored, merge_candidates(records)).checkpoint(eager=True)
     changed = merged.where(F.col("_changed"))
@@ -101,22 +107,23 @@ def upsert_posts(spark: SparkSession, path: str, records: DataFrame) -> int:
         return 0
     dates = changed.select(F.col("created_date").alias("d")).union(
         changed.select(F.col("_old_date").alias("d"))
-    ).where(F.col("d").isNotNull()).distinct()
-    dates = broadcast_if_small(dates)
-    touched = merged.join(dates, merged["created_date"] == dates["d"], "left_semi").select(
-        *TABLE_COLUMNS
+    ).distinct()
+    touched = merged.join(
+        dates, merged["created_date"].eqNullSafe(dates["d"]), "left_semi"
+    ).select(*TABLE_COLUMNS)
+    left = touched.select(F.col("created_date").alias("_left"))
+    blank = {c: F.lit(None).cast(touched.schema[c].dataType) for c in TABLE_COLUMNS}
+    emptied = dates.join(left, dates["d"].eqNullSafe(left["_left"]), "left_anti").select(
+        *[v.alias(c) for c, v in (blank | {"created_date": F.col("d")}).items()]
+    )
+    (
+        touched.unionByName(emptied)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
+        .partitionBy("created_date")
+        .parquet(path)
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            touched.write.mode("overwrite")
-            .option("compression", "zstd")
-            .partitionBy("created_date")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return n_changed
 
 

@@ -29,8 +29,6 @@ from tideline.streaming.runner import (
     table_stream,
 )
 
-# How far behind the newest landing time a copy of a page may still arrive.
-COPY_DELAY = "1 hour"
 # How late (after its poll time) a page may land and still be counted in its window.
 LATE_PAGE_DELAY = "32 hours"
 
@@ -42,9 +40,16 @@ def page_stream(
     return table_stream(spark, root, "timeline_pages", PAGE, max_files_per_trigger)
 
 
-def distinct_landed_pages(pages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop copies of a landed page from a stream, keeping state for ``delay`` of landing time."""
-    return pages.withWatermark("landed_at", delay).dropDuplicatesWithinWatermark(["fetch_id"])
+def distinct_landed_pages(pages: DataFrame, copy_delay: str | None = None) -> DataFrame:
+    """Drop copies of a landed page from a stream, in whatever order pages land.
+
+    The state holds every ``fetch_id`` seen, on disk in a session made by
+    ``build_session``. With ``copy_delay`` it only holds that much landing time,
+    and pages that land further behind the newest are dropped.
+    """
+    if copy_delay is None:
+        return pages.dropDuplicates(["fetch_id"])
+    return pages.withWatermark("landed_at", copy_delay).dropDuplicatesWithinWatermark(["fetch_id"])
 
 
 def stream_rejects(pages: DataFrame) -> DataFrame:
