@@ -41,7 +41,7 @@ def proportional_shards(
         "draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_crc32"), 1)
     )
     total = docs.count()
-    ranges = isqrt(total) + 1
+    ranges = isqrt(total) + 2
     order = ["draw", "doc_id", "text_crc32", "size"]
     width = 2**63 // ranges + 1
     drawn = ranked(
