@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from _checks.post_table.upsert import POST_TABLE_UPSERT_SQL, post_table_upsert
 from support import assert_same_rows, sf_dir
+from tideline.plans.log_sql import POST_TABLE_UPSERT_SQL
+from tideline.plans.post_table import post_table_upsert
 from tideline.session import scratch_path
 from tideline.sinks import table as tb
 from tideline.sources import tables

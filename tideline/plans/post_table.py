@@ -78,3 +78,14 @@ def post_jsonl_export(spark: SparkSession, root: str, path: str | None = None) -
         F.col("created_date").cast("date").alias("created_date"),
         F.col("value").alias("line"),
     )
+
+
+def post_table_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stored post table after merging the log into a copy of it; the given table stays as it is."""
+    use_utc(spark)
+    path = scratch_path(spark, "post-table-upsert")
+    tables.stored_posts(spark, root).select(*tb.TABLE_COLUMNS).write.partitionBy(
+        "created_date"
+    ).parquet(path)
+    tb.upsert_posts(spark, path, tables.log_records(spark, root))
+    return tb.read_post_table(spark, path)
