@@ -18,7 +18,7 @@ blocks, and each pair of blocks is a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import comb
 
@@ -103,15 +103,15 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 
 def likely_pairs(
     signatures: np.ndarray, side: np.ndarray, threshold: float, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that survive the step-by-step comparison, ordered by the first.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that survive the step-by-step comparison, in portions.
 
-    With two sides, only pairs across them are compared.
+    All pairs with the same first row are in one portion, side by side. With two
+    sides, only pairs across them are compared.
     """
     across = side.any() and not side.all()
     rows = np.flatnonzero(~side) if across else np.arange(len(side))
     others = np.flatnonzero(side) if across else rows
-    found = [(np.empty(0, "i4"),) * 2]
     step = max(1, PAIRS // max(len(others), 1))
     for start in range(0, len(rows), step):
         part = rows[start : start + step]
@@ -125,13 +125,15 @@ def likely_pairs(
             done = min(at + STEP, signatures.shape[1])
             keep = matches >= least_matches(done, threshold, tolerance)
             a, b, matches = a[keep], b[keep], matches[keep]
-        found.append((a, b))
-    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+        yield a, b
 
 
-def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of n rows, the first row that the links a-b connect it to."""
-    root = np.arange(n)
+def forest(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row, the first row that it is connected to, after adding the links a-b.
+
+    ``root`` has the same for the links so far; at first every row is its own.
+    """
+    a, b = np.append(a, np.arange(len(root))), np.append(b, root)
     while True:
         low = np.minimum(root[a], root[b])
         new = root.copy()
@@ -171,7 +173,9 @@ def _linked(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd.D
         if _cross_only(pdf) and (side.all() or not side.any()):
             return pd.DataFrame({"src": keys[:0], "dst": keys[:0]})
         signatures = np.frombuffer(b"".join(pdf["signature"]), "<u4").reshape(len(pdf), -1)
-        root = forest(len(pdf), *likely_pairs(signatures, side, threshold, tolerance))
+        root = np.arange(len(pdf))
+        for a, b in likely_pairs(signatures, side, threshold, tolerance):
+            root = forest(root, a, b)
         joined = root != np.arange(len(pdf))
         return pd.DataFrame({"src": keys[root[joined]], "dst": keys[joined]})
 
@@ -189,26 +193,26 @@ def _verified(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd
             starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
             names, codes = np.unique(np.concatenate(sets), return_inverse=True)
             signatures = np.frombuffer(b"".join(pdf["signature"]), "<u4").reshape(len(pdf), -1)
-            a, b = likely_pairs(signatures, side, threshold, tolerance)
-            good = np.zeros(len(a), bool)
             held = np.zeros(len(names), bool)
-            for at in np.flatnonzero(np.diff(a, prepend=-1)):
-                one = a[at]
-                mates = slice(at, np.searchsorted(a, one, "right"))
-                own = codes[starts[one] : starts[one] + sizes[one]]
-                held[own] = True
-                if mates.stop - at > 8:
-                    shared = np.add.reduceat(held[codes], starts, dtype="i8")[b[mates]]
-                else:
-                    shared = np.array(
-                        [held[codes[starts[x] : starts[x] + sizes[x]]].sum() for x in b[mates]]
-                    )
-                held[own] = False
-                good[mates] = shared >= threshold * (sizes[one] + sizes[b[mates]] - shared)
-            a, b = a[good], b[good]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
-            root = forest(len(pdf), a, b)
+            for a, b in likely_pairs(signatures, side, threshold, tolerance):
+                good = np.zeros(len(a), bool)
+                for at in np.flatnonzero(np.diff(a, prepend=-1)):
+                    one = a[at]
+                    mates = slice(at, np.searchsorted(a, one, "right"))
+                    own = codes[starts[one] : starts[one] + sizes[one]]
+                    held[own] = True
+                    if mates.stop - at > 8:
+                        shared = np.add.reduceat(held[codes], starts, dtype="i8")[b[mates]]
+                    else:
+                        shared = np.array(
+                            [held[codes[starts[x] : starts[x] + sizes[x]]].sum() for x in b[mates]]
+                        )
+                    held[own] = False
+                    good[mates] = shared >= threshold * (sizes[one] + sizes[b[mates]] - shared)
+                a, b = a[good], b[good]
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                root = forest(root, a, b)
         return pd.DataFrame({"set_key": keys, "root": keys[root], "links": links})
 
     return verify
