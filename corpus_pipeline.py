@@ -7,7 +7,7 @@ return the columns that they got.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.common import materialize, table
@@ -37,9 +37,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of equal texts, keep the one with the smallest ``doc_id``; of rows that repeat it, one."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
-    same = docs["doc_id"].eqNullSafe(kept["id"]) & (normal_sha256(docs["text"]) == kept["text_sha256"])
-    return docs.join(kept, same).dropDuplicates(["id", "text_sha256"]).select(docs["*"])
+
+    def copy(sha256: Column) -> Column:
+        return F.struct("doc_id", sha256.alias("sha256")).alias("copy")
+
+    kept = exact_duplicates(docs).where("kept").select(copy(F.col("text_sha256")))
+    rows = docs.select(copy(normal_sha256(F.col("text"))), F.struct("*").alias("row"))
+    # Both steps share one key, so the texts are shuffled once.
+    return rows.join(kept.hint("shuffle_hash"), "copy").dropDuplicates(["copy"]).select("row.*")
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -59,8 +64,12 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place all documents in sequences of 2,048 tokens."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+    """Place all documents in sequences of 2,048 tokens.
+
+    Python workers live on after a stage, so they remember fewer words here than
+    where packing is the only job.
+    """
+    return pack(docs, tokenizer_file("word_bpe_49k.json"), words=100_000)
 
 
 STAGES = [

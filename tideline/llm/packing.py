@@ -124,11 +124,11 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return out.runs
 
 
-def _pieces_of(path: str, separator: int, capacity: int):
+def _pieces_of(path: str, separator: int, capacity: int, words: int):
     end = separator.to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids = word_ids(path)
+        ids = word_ids(path, words)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
@@ -161,18 +161,25 @@ def _places(runs: list[Run]):
     return place
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator: int = 0) -> DataFrame:
+def pack(
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: int = 2048,
+    separator: int = 0,
+    words: int = 400_000,
+) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) per piece of every document.
 
     ``docs`` has ``doc_id`` and ``text``; ``tokenizer`` is the path of a
     tokenizer file. ``start`` counts the document's ids before the piece and
-    ``offset`` the sequence's. A null or empty text gives a piece that holds
+    ``offset`` the sequence's. A worker remembers the ids of up to about
+    ``words`` words, some 350 bytes each; fewer cost time only. A null or empty text gives a piece that holds
     only the separator. Repeated rows are packed one by one, rows without a
     ``doc_id`` too; an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     pieces = materialize(
-        texts.mapInPandas(_pieces_of(tokenizer, separator, capacity), PIECES).withColumn(
+        texts.mapInPandas(_pieces_of(tokenizer, separator, capacity, words), PIECES).withColumn(
             "row", F.monotonically_increasing_id()
         ),
         "pieces",

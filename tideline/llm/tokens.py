@@ -73,6 +73,6 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=4)
-def word_ids(path: str) -> WordIds:
-    """One table of words per tokenizer file and Python worker."""
-    return WordIds(path)
+def word_ids(path: str, words: int = 400_000) -> WordIds:
+    """One table of up to about ``words`` words per tokenizer file and Python worker."""
+    return WordIds(path, words)
