@@ -26,12 +26,15 @@ MALFORMED_RECORD = "malformed_record"
 
 
 def page_is_valid() -> Column:
-    """A page is usable when the poll succeeded and list, time and posts are set."""
+    """A page is usable when the poll succeeded and list, time and posts are set.
+
+    ``data.id_str`` is null exactly when ``data`` is, and doesn't read the bodies.
+    """
     return (
         F.col("error").isNull()
         & F.col("list_id").isNotNull()
         & F.col("polled_at").isNotNull()
-        & F.col("data").isNotNull()
+        & F.col("data.id_str").isNotNull()
     )
 
 
@@ -126,8 +129,8 @@ def pages_once(pages: DataFrame) -> DataFrame:
             "polled_at",
             "landed_at",
             "error",
-            F.col("data").isNotNull().alias("has_data"),
-            F.coalesce(F.size("data"), F.lit(0)).alias("n_posts"),
+            F.col("data.id_str").isNotNull().alias("has_data"),
+            F.coalesce(F.size("data.id_str"), F.lit(0)).alias("n_posts"),
             page_is_valid().alias("valid"),
         )
         .dropDuplicates(["fetch_id"])
