@@ -41,9 +41,11 @@ def staged(tmp_path_factory):
     return str(tmp_path_factory.mktemp("staged"))
 
 
-def test_ingest_stream_restart_equals_batch(spark, staged):
-    src = sf_dir("sf0.01")
-    root = os.path.join(staged, "ingest")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_stream_restart_equals_batch(spark, staged, scale):
+    """Also with pages out of landing order, as in the odd tables."""
+    src = sf_dir(scale)
+    root = os.path.join(staged, f"ingest-{scale}")
     work = tempfile.mkdtemp(prefix="ingest-stream-")
     log, rej, ckpt = f"{work}/log", f"{work}/rej", f"{work}/ckpt"
     split_table(src, "timeline_pages", 6, root, first=3)

@@ -114,8 +114,14 @@ def record_headers(spark: SparkSession, root: str) -> DataFrame:
     return rec.record_headers(records, tables.followed_lists(spark, root))
 
 
-def ingest_registered_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Records of lists active in the registry, routed to the list's topic with its headers."""
+def ingest_registered_lists(
+    spark: SparkSession, root: str, log_path: str | None = None
+) -> DataFrame:
+    """Append the records of lists active in the registry to the file log; return the log.
+
+    Each record goes to its list's topic and has the list's attributes as
+    headers. Pages of other lists are left out before their posts are read.
+    """
     pages = _pages(spark, root)
     registry = tables.followed_lists(spark, root).where(F.col("active"))
     reg = registry.select(
@@ -123,35 +129,41 @@ def ingest_registered_lists(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("topic"), F.lit(DEFAULT_TOPIC)).alias("_topic"),
         rec.registry_headers(F.col("attributes")).alias("headers"),
     )
-    posts = rec.post_normalize(pages)
+    active = pages.join(reg, pages["list_id"] == reg["_list_id"], "left_semi")
+    posts = rec.post_normalize(active)
     routed = posts.join(reg, posts["list_id"] == reg["_list_id"], "inner")
-    return routed.select(
+    records = routed.select(
         F.col("_topic").alias("topic"),
         F.col("url").alias("key"),
         wire_json(F.struct(*[F.col(c) for c in POST_FIELDS])).alias("value"),
         "headers",
         F.col("polled_at").alias("timestamp"),
     )
+    log_path = log_path or scratch_path(spark, "registered-log")
+    log_publish(records, "parquet", log_path)
+    return read_file_log(spark, log_path).select("topic", "key", "value", "headers", "timestamp")
 
 
 def ingest_pages(
     pages: DataFrame,
-    log_path: str,
+    log_path: str | None,
     reject_path: str,
     list_ids: Iterable[str] | None = None,
     topic: str = DEFAULT_TOPIC,
     options: dict[str, str] | None = None,
+    format: str = "parquet",
 ) -> None:
-    """Batch ingest: set bad input aside, append keyed records to the file log.
+    """Batch ingest: set bad input aside, append keyed records to the log.
 
-    Rejected pages and posts are appended to ``reject_path``; records of valid
-    posts are appended to the Parquet log at ``log_path``.
+    Rejected pages and posts are appended to ``reject_path``. Records of valid
+    posts are appended to the Parquet log at ``log_path`` or, with
+    ``format="kafka"`` and no path, to ``topic`` on the broker in ``options``.
     """
     pages = keep_lists(pages, list_ids)
     _, rejects = pg.poll_rejects(pages)
     rejects.write.mode("append").parquet(reject_path)
     records = ingest_records(pages, topic)
-    log_publish(records, "parquet", log_path, options)
+    log_publish(records, format, log_path, options)
 
 
 def ingest_pages_to_log(

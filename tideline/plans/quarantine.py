@@ -56,15 +56,18 @@ def log_publish(
     path: str | None = None,
     format: str = "parquet",
     options: dict[str, str] | None = None,
-) -> DataFrame:
+) -> DataFrame | None:
     """Append the keyed records of the landed pages to a log; return what a reader finds.
 
     With ``format="kafka"``, ``options`` carry the broker settings and the
     producer settings (for example ``sinks.log.ACKED_KAFKA_OPTIONS``) and the
-    records go to the topic named in each record.
+    records go to the topic named in each record; nothing is read back then.
     """
     use_utc(spark)
     records = ingest_records(tables.timeline_pages(spark, root)).drop("headers")
+    if format == "kafka":
+        publish(records, format, None, options)
+        return None
     path = path or scratch_path(spark, "published-log")
-    publish(records, format, path if format != "kafka" else None, options)
+    publish(records, format, path, options)
     return read_file_log(spark, path).select("topic", "key", "value", "timestamp")

@@ -11,16 +11,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tideline.functions.posts import post_is_valid
 from tideline.operators import pages as pg
 from tideline.plans.ingest import ingest_records
 from tideline.schemas import DEFAULT_TOPIC, PAGE
 from tideline.session import scratch_path, use_utc
+from tideline.sinks.log import log_publish as publish
 from tideline.sinks.log import read_file_log
 from tideline.sources.timeline import keep_lists
-from tideline.streaming.first_arrival import first_arrival
 from tideline.streaming.runner import (
     read_changelog,
     run,
@@ -31,6 +30,8 @@ from tideline.streaming.runner import (
 
 # How late (after its poll time) a page may land and still be counted in its window.
 LATE_PAGE_DELAY = "32 hours"
+# Where a new author was seen.
+FIRST_SEEN = ["landed_at", "polled_at", "list_id", "screen_name"]
 
 
 def page_stream(
@@ -101,20 +102,25 @@ def timeline_stream(
 
 def start_ingest(
     pages: DataFrame,
-    log_path: str,
+    log_path: str | None,
     reject_path: str,
     checkpoint: str,
     topic: str = DEFAULT_TOPIC,
     trigger: dict | None = None,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
 ):
-    """Start the streaming ingest: records to the file log, rejects to their table.
+    """Start the streaming ingest: records to the log, rejects to their table.
+
+    The log is a Parquet folder or, with ``format="kafka"`` and no path, a topic
+    on the broker named in ``options``; a topic may get a replayed batch twice.
 
     Two queries with their own checkpoints read the same stream of distinct
-    pages; each appends exactly once.
+    pages; each appends exactly once to files.
     """
     distinct = distinct_landed_pages(pages)
     records = ingest_records(distinct, topic)
-    q1 = start_file_sink(records, log_path, f"{checkpoint}/records", trigger)
+    q1 = publish(records, format, log_path, options, f"{checkpoint}/records", trigger)
     q2 = start_file_sink(stream_rejects(distinct), reject_path, f"{checkpoint}/rejects", trigger)
     return q1, q2
 
@@ -231,30 +237,26 @@ def poll_failure_alerts_stream(
     ).select("list_id", "window_start", "window_end", "failures")
 
 
-NEW_AUTHOR_SCHEMA = (
-    "author_id string, landed_at timestamp, polled_at timestamp, list_id string, "
-    "screen_name string"
-)
-
-
 def new_author_updates(pages: DataFrame) -> DataFrame:
-    """First arrival of each author id in a page stream, kept in checkpointed state."""
+    """First arrival of each author id in a page stream, as an aggregate kept in state.
+
+    Arrivals are ordered by landing time, page and position, in whatever order
+    their files are read.
+    """
     d = pg.valid_page_elements(pages).where(post_is_valid(F.col("p")))
-    d = d.where(F.col("p.user").isNotNull() & (F.col("p.user.id_str") != "")).select(
-        F.col("p.user.id_str").alias("author_id"),
+    arrival = F.struct(
         "landed_at",
+        "fetch_id",
+        "pos",
         "polled_at",
         "list_id",
         F.col("p.user.screen_name").alias("screen_name"),
-        "fetch_id",
-        "pos",
     )
-    return d.groupBy("author_id").applyInPandasWithState(
-        first_arrival,
-        outputStructType=NEW_AUTHOR_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    return (
+        d.where(F.col("p.user.id_str") != "")
+        .groupBy(F.col("p.user.id_str").alias("author_id"))
+        .agg(F.min(arrival).alias("first"))
+        .select("author_id", *[f"first.{c}" for c in FIRST_SEEN])
     )
 
 
@@ -264,10 +266,9 @@ def new_author_stream(
     """Streaming discovery of authors: each author id once, where it first arrived."""
     path = path or scratch_path(spark, "new-authors")
     checkpoint = checkpoint or scratch_path(spark, "new-authors-ckpt")
-    run(start_file_sink(new_author_updates(page_stream(spark, root)), path, checkpoint))
-    return spark.read.parquet(path).select(
-        "author_id", "landed_at", "polled_at", "list_id", "screen_name"
-    )
+    updates = new_author_updates(page_stream(spark, root))
+    run(start_changelog(updates, path, checkpoint))
+    return read_changelog(spark, path, updates.schema, ["author_id"], FIRST_SEEN)
 
 
 __all__ = [
