@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from support import sf_dir
+from tideline.functions.text import normalized_words
 from tideline.operators import graph
 from tideline.operators import pages as pg
 from tideline.operators.similarity import near_duplicate_pairs
@@ -135,11 +137,25 @@ def test_near_duplicates_precise_and_recall(spark):
     assert len(got) >= 0.9 * len(want)
 
 
-def test_near_duplicate_posts_verified(spark):
+def test_near_duplicate_posts_equal_brute_force(spark):
     root = sf_dir("sf0.01")
-    out = text_models.near_duplicate_posts(spark, root)
-    assert out.where(F.col("similarity") < 0.8).count() == 0
-    assert out.where(F.col("id_a").cast("long") >= F.col("id_b").cast("long")).count() == 0
+    posts = text_models._latest_posts(spark, root, ["body"])
+    groups = defaultdict(list)
+    for post, words in posts.select("id", normalized_words(F.col("body"))).collect():
+        windows = [tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))]
+        groups[frozenset(windows)].append(int(post))
+    having = defaultdict(list)
+    for no, windows in enumerate(groups):
+        for window in windows:
+            having[window].append(no)
+    shared = Counter(pair for sets in having.values() for pair in itertools.combinations(sets, 2))
+    sets, ids = list(groups), list(groups.values())
+    want = {pair for same in ids for pair in itertools.combinations(sorted(same), 2)}
+    for (a, b), n in shared.items():
+        if n >= 0.8 * (len(sets[a]) + len(sets[b]) - n):
+            want.update((min(x, y), max(x, y)) for x in ids[a] for y in ids[b])
+    rows = text_models.near_duplicate_posts(spark, root).collect()
+    assert sorted((int(r["id_a"]), int(r["id_b"])) for r in rows) == sorted(want)
 
 
 def test_language_model_held_out_accuracy(spark):
@@ -160,8 +176,10 @@ def test_language_model_held_out_accuracy(spark):
 
 
 def test_topic_clusters_cover_every_post(spark):
-    root = sf_dir("sf0.001")
+    root = sf_dir("sf0.01")
     out = text_models.post_topic_clusters(spark, root)
     d = pg.deliveries(tables.timeline_pages(spark, root)).select("id").distinct()
     assert out.count() == d.count()
     assert out.select("id").distinct().count() == d.count()
+    sizes = [r["count"] for r in out.groupBy("topic").count().collect()]
+    assert max(sizes) < sum(sizes) / 2 and min(sizes) > 1

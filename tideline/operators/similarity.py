@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.text import normalized_words
 from tideline.operators import minhash_udf
+from tideline.session import checkpoint_root
 
 BANDS = 20
 ROWS = 5
@@ -62,13 +63,14 @@ def near_duplicate_pairs(
     ``posts`` has ``id`` (numeric text), ``id_num`` and ``body``; ids are
     ordered as numbers, id_a < id_b.
     """
-    sets = posts.select("id", "id_num", hashed_shingles(F.col("body")).alias("sh")).withColumn(
-        "set_key", F.xxhash64("sh")
-    )
+    checkpoint_root(posts.sparkSession)
+    sets = posts.select("id", "id_num", hashed_shingles(F.col("body")).alias("sh"))
+    # Every branch below reads the hashed sets and signatures instead of hashing again.
+    sets = sets.withColumn("set_key", F.xxhash64("sh")).checkpoint()
     reps = sets.groupBy("set_key", "sh").agg(F.count(F.lit(1)).alias("_n"))
     reps = reps.select("set_key", "sh").withColumn(
         "mh", minhash_of_hashes(F.col("sh"), bands * rows)
-    )
+    ).checkpoint()
     banded = reps.select(
         "set_key",
         F.posexplode(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, Normalizer, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +102,8 @@ def post_topic_clusters(
 ) -> DataFrame:
     """Group posts into ``k`` topics: TF-IDF of body words clustered with k-means.
 
+    Vectors have length one, so long posts don't form topics of their own.
+
     Returns (id, topic, terms) where ``terms`` are the five words most often
     used by the posts of the topic, to label it when browsing.
     """
@@ -111,7 +113,8 @@ def post_topic_clusters(
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="tf", numFeatures=TEXT_FEATURES),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="weighted", minDocFreq=2),
+            Normalizer(inputCol="weighted", outputCol="features"),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic"),
         ]
     )
