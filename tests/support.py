@@ -17,7 +17,7 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-TABLES = ["timeline_pages", "followed_lists", "page_lines", "log_records", "stored_posts"]
+TABLES = ["timeline_pages", "followed_lists", "page_lines", "log_records", "stored_posts", "publish_receipts"]
 
 
 def data_dir() -> str:

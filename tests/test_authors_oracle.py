@@ -19,6 +19,7 @@ CASES = [
     (content.hashtag_daily_counts, sql.HASHTAG_DAILY_COUNTS_SQL),
     (content.approx_top_hashtags, sql.APPROX_TOP_HASHTAGS_SQL),
     (content.post_text_changes, sql.POST_TEXT_CHANGES_SQL),
+    (content.shared_links, sql.SHARED_LINKS_SQL),
 ]
 
 

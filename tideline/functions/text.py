@@ -32,3 +32,15 @@ def normalized_words(body: Column) -> Column:
     """Lower-cased words of a body, white space collapsed, split on spaces."""
     collapsed = F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
     return F.split(collapsed, " ")
+
+
+def links(body: Column) -> Column:
+    """The distinct web links in a body, without closing punctuation.
+
+    Links that an ellipsis cuts short are left out.
+    """
+    found = F.regexp_extract_all(
+        body, F.lit("(https?://[A-Za-z0-9\\-._~:/?#\\[\\]@!$&'()*+,;=%]++)(?!…)"), F.lit(1)
+    )
+    bare = F.transform(found, lambda x: F.regexp_replace(x, "[.,;:!?')]+$", ""))
+    return F.array_distinct(F.filter(bare, lambda x: ~x.isin("http://", "https://")))

@@ -96,3 +96,13 @@ SELECT v.id, v.versions::INTEGER AS versions,
        max(o.body) FILTER (WHERE o.r_first = 1) AS first_body,
        max(o.body) FILTER (WHERE o.r_last = 1) AS last_body
 FROM v JOIN o ON o.id = v.id WHERE v.versions >= 2 GROUP BY v.id, v.versions"""
+
+SHARED_LINKS_SQL = f"""WITH {_LATEST_CTE},
+raw AS (SELECT id, id_num, user_id,
+               unnest(regexp_extract_all(body, 'https?://[A-Za-z0-9._~:/?#\\[\\]@!$&''()*+,;=%-]+…?')) AS found
+        FROM lv),
+l AS (SELECT DISTINCT id, id_num, user_id, rtrim(found, '.,;:!?'')') AS link
+      FROM raw WHERE NOT suffix(found, '…'))
+SELECT link, count(*) AS posts, count(DISTINCT nullif(user_id, '')) AS authors,
+       arg_min(id, (id_num, id)) AS first_id
+FROM l WHERE link NOT IN ('http://', 'https://') GROUP BY link"""

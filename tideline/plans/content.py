@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.text import hashtags
+from tideline.functions.text import hashtags, links
 from tideline.operators import pages as pg
 from tideline.session import use_utc
 from tideline.sources import tables
@@ -66,3 +66,14 @@ def post_text_changes(spark: SparkSession, root: str) -> DataFrame:
         F.col("_first.body").alias("first_body"),
         F.col("_last.body").alias("last_body"),
     )
+
+
+def shared_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every link in the posts' latest versions: posts and authors that share it, and the first post."""
+    latest = pg.latest_per(_deliveries(spark, root), ["id"], ["body", "id_num", "user_id"])
+    found = latest.select("id", "id_num", "user_id", F.explode(links(F.col("body"))).alias("link"))
+    return found.groupBy("link").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_distinct(F.nullif("user_id", F.lit(""))).alias("authors"),
+        F.min(F.struct("id_num", "id"))["id"].alias("first_id"),
+    )

@@ -132,6 +132,18 @@ PAGE_LINES = T.StructType(
     ]
 )
 
+# What the publisher noted about each try to send a record.
+PUBLISH_RECEIPT = T.StructType(
+    [
+        T.StructField("send_id", T.LongType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
 # A set-aside page, line, post or record.
 REJECT = T.StructType(
     [
@@ -150,6 +162,7 @@ TABLE_SCHEMAS = {
     "page_lines": PAGE_LINES,
     "log_records": LOG,
     "stored_posts": STORED_POST,
+    "publish_receipts": PUBLISH_RECEIPT,
 }
 
 DEFAULT_TOPIC = "twitter_de_content"

@@ -39,3 +39,7 @@ def log_records(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_posts")
+
+
+def publish_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "publish_receipts")
