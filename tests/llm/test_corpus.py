@@ -131,6 +131,24 @@ def test_repeated_passages_are_found(docs):
     assert not {i for pair in found for i in pair} & {4, 5, 10, 11, 16}
 
 
+@pytest.mark.parametrize("block", [passages.BLOCK, 3])
+def test_passages_are_found_whatever_else_shares_their_sentences(spark, monkeypatch, block):
+    monkeypatch.setattr(passages, "BLOCK", block)
+    rng = random.Random(21)
+    common = prose(rng, 30)
+    texts = [f"{prose(rng, 80)} {common} {prose(rng, 80)}" for _ in range(60)]
+    pairs = []
+    for at in range(5, 55, 5):
+        words = f"{prose(rng, 15)} {common} {prose(rng, 15)}".split(" ")
+        texts[at] = f"{prose(rng, 70)} {' '.join(words)} {prose(rng, 70)}"
+        words[3] = "edited"
+        texts[at + 2] = f"{prose(rng, 90)} {' '.join(words)} {prose(rng, 60)}"
+        pairs.append((at, at + 2))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in passages.similar_passages(docs).collect()}
+    assert found == {*pairs, *((b, a) for a, b in pairs)}
+
+
 def test_windows_are_those_of_the_cartesian_tree():
     rng = np.random.default_rng(2)
     for n in (1, 7, 100, 300):
