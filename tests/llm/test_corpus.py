@@ -204,6 +204,14 @@ def test_quality_counts_and_verdicts(docs, rows):
     assert {0, 1, 2, 3, 5, 8, 9} <= kept and not kept & {4, 10, 11, 13, 15, 16}
 
 
+def test_a_stock_phrase_removes_short_lines_only(spark):
+    story = f"{prose(random.Random(4), 200)} You can read more in her book."
+    # Invented lines of a web page around it.
+    text = f"Read more.\n{story}\nSign up for our letter today."
+    df = spark.createDataFrame([(1, text), (2, story)], "doc_id long, text string")
+    assert [(r.kept, r.clean_text) for r in quality.clean_lines(df).collect()] == [(True, story)] * 2
+
+
 def test_repeated_words_count_every_word_once(spark):
     # Deliberately repetitive texts.
     texts = ["a b c a b c", "a a a a", "a b c d", "x y", "", "a b c x a b c y b c x"]

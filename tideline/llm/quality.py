@@ -92,12 +92,15 @@ def repeated_words(words: Column) -> Column:
 def good_line(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules."""
     words = F.greatest(_count(F.concat(F.lit(" "), line), f"{SPACE}(?={WORD})"), F.lit(1))
+    phrases = "|".join(STOCK_PHRASES)
+    stock = F.array_join(F.regexp_extract_all(F.lower(line), F.lit(f"({phrases})"), F.lit(0)), " ")
     return (
         line.rlike(SENTENCE_END)
         & (_count(line, SEPARATORS) * 5 < words)
         & (_count(line, "!") * 3 < words + 3)
         & (_count(line, SYMBOLS) * 5 < words + 5)
-        & ~F.lower(line).rlike("|".join(STOCK_PHRASES))
+        # Prose may hold a stock phrase; a line fails if they are a fifth of its words.
+        & (~F.lower(line).rlike(phrases) | ((_count(stock, " ") + 1) * 5 < words))
     )
 
 
