@@ -231,6 +231,17 @@ def test_merge_dropout_is_lossless_and_plain_without_dropout(docs, rows):
     assert found != pieces.encode_documents(docs, PIECES, dropout=0.3, seed=9).collect()
 
 
+def test_merge_dropout_cuts_a_word_anew_wherever_it_occurs(spark):
+    df = spark.createDataFrame([(i, "understanding " * 500) for i in range(4)], "doc_id long, text string")
+    rows = pieces.encode_documents(df, PIECES, dropout=0.3).collect()
+    assert len({tuple(r.ids) for r in rows}) == 4 and all(r.lossless for r in rows)
+    model = pieces.Pieces(PIECES, dropout=0.3)
+    for r in rows:
+        spelled = " ".join(model.spelled[i].decode() for i in r.ids)
+        cuts = {c.replace(" ", "|") for c in spelled.split("  ") if c}
+        assert len(cuts) > 10
+
+
 def test_token_totals_follow_changes_once(spark):
     rollup = scratch_path(spark, "rollup-test")
     schema = "text string, source string, lang string, change string"

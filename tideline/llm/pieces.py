@@ -1,13 +1,15 @@
 """SentencePiece BPE encoding with seeded merge dropout, and its exact inverse.
 
 Encoding merges symbols in the order of an agenda: the best-ranked pair first,
-then the leftmost. With dropout, a keyed hash of the seed, the pair and its
-place decides whether a candidate merge is skipped when its turn comes. The same
-seed gives the same segmentation on every machine and rerun; another seed gives
-another one. Any segmentation decodes to the text it came from.
+then the leftmost. With dropout, a keyed hash decides whether a candidate merge
+is skipped when its turn comes. The same seed gives the same segmentation on
+every machine and rerun; another seed gives another one. Any segmentation
+decodes to the text it came from.
 
 Merges never cross the space before a word, so words are encoded one by one and
-looked up when they occur again.
+looked up when they occur again. With dropout, every word has many cuts, each
+with skips of its own, and the document and the word's place in it choose one
+for each occurrence.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import heapq
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from random import Random
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ _MARKED = re.compile("( *[^\\W\\d_]+)([.,!?]+)")
 _MIXED = re.compile("[^\\W\\d_][.,!?]")
 #: Modulus of the keyed hash, a Mersenne prime.
 PRIME = 2**61 - 1
+#: Cuts of each word that dropout chooses from.
+CUTS = 64
 #: Words of up to so many characters use the simpler agenda.
 SHORT = 40
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -40,17 +44,25 @@ ENCODED = "doc_id long, variant int, n_tokens int, ids array<int>, lossless bool
 
 
 class _Known(dict):
-    """Ids by word, computed when first asked for."""
+    """Ids by word in one of its cuts, computed when first asked for."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str, int], bytes], cut: int):
         super().__init__()
-        self.compute = compute
+        self.compute, self.cut = compute, cut
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.compute(word)
+        ids = self[word] = self.compute(word, self.cut)
         return ids
 
 
+def _cuts(key: int, n: int) -> list[int]:
+    """The cut of each of a document's ``n`` words."""
+    mixed = np.arange(n, dtype="u8") * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key % 2**64)
+    mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return ((mixed ^ mixed >> np.uint64(31)) % np.uint64(CUTS)).tolist()
+
+
 class Pieces:
     """A vocabulary with its merge ranks; ``dropout`` is the share of merges to skip."""
 
@@ -79,16 +91,23 @@ class Pieces:
         self.never = len(self.order)
         self.marks_apart = not any(_MIXED.search(piece) for piece in self.order)
         self.limit = round(dropout * PRIME)
-        self.key = [Random(f"{seed} {part}").randrange(1, PRIME) for part in "abc"]
+        self.seed = seed
         self.words = words
-        self.known = _Known(self._ids)
+        self.known = [_Known(self._ids, cut) for cut in range(CUTS if self.limit else 1)]
+
+    def _key(self, word: str, cut: int) -> tuple[int, int, int]:
+        """Factors of the hash that decides which merges this cut of the word skips."""
+        if not self.limit:
+            return 0, 0, 0
+        drawn = blake2b(f"{self.seed} {cut} {word}".encode(), digest_size=24).digest()
+        return tuple(int.from_bytes(drawn[i : i + 8], "little") for i in (0, 8, 16))
 
-    def split(self, word: str) -> list[str]:
+    def split(self, word: str, cut: int = 0) -> list[str]:
         """The word's symbols after all merges that are possible and not skipped."""
         n = len(word)
         if n <= SHORT:
-            return self._split_short(word)
-        (a, b, c), order, end = self.key, self.order, [*range(1, n + 1)]
+            return self._split_short(word, cut)
+        (a, b, c), order, end = self._key(word, cut), self.order, [*range(1, n + 1)]
         before = [*range(-1, n - 1)]
         agenda = [
             (order[pair], i, i + 2) for i in range(n - 1) if (pair := word[i : i + 2]) in order
@@ -114,9 +133,9 @@ class Pieces:
             at = end[at]
         return out
 
-    def _split_short(self, word: str) -> list[str]:
+    def _split_short(self, word: str, cut: int) -> list[str]:
         """The same, with the agenda as a plain list that is searched at every step."""
-        order, never, (a, b, c) = self.order, self.never, self.key
+        order, never, (a, b, c) = self.order, self.never, self._key(word, cut)
         symbols, starts = [*word], [*range(len(word))]
         agenda = [order.get(x + y, never) for x, y in zip(word, word[1:])]
         while agenda and (best := min(agenda)) < never:
@@ -132,23 +151,31 @@ class Pieces:
                 agenda[i] = order.get(symbols[i] + symbols[i + 1], never)
         return symbols
 
-    def _ids(self, word: str) -> bytes:
+    def _ids(self, word: str, cut: int) -> bytes:
         if self.marks_apart and (found := _MARKED.fullmatch(word)):
-            return b"".join([self.known[part] for part in found.groups()])
+            return b"".join([self.known[cut][part] for part in found.groups()])
         out = []
-        for symbol in self.split(word):
+        for symbol in self.split(word, cut):
             if symbol in self.ids:
                 out.append(self.ids[symbol])
             else:
                 out.extend(self.bytes[b] for b in symbol.encode())
         return b"".join(out)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """The text's ids; with dropout, ``key`` and a word's place choose its cut."""
         if not text:
             return np.empty(0, "<i4")
-        if len(self.known) > self.words:
-            self.known.clear()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, _WORD.findall(" " + text))), "<i4")
+        if sum(map(len, self.known)) > self.words:
+            for known in self.known:
+                known.clear()
+        words = _WORD.findall(" " + text)
+        if self.limit:
+            known = self.known
+            ids = [known[cut][word] for cut, word in zip(_cuts(key, len(words)), words)]
+        else:
+            ids = map(self.known[0].__getitem__, words)
+        return np.frombuffer(b"".join(ids), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join([self.spelled[i] for i in ids.tolist()]).decode()[1:]
@@ -165,9 +192,9 @@ def encode_documents(
     """(doc_id, variant, n_tokens, ids, lossless) for every row of ``docs``.
 
     ``model`` is the path of a SentencePiece BPE model with byte fallback. A
-    keyed hash of the ``doc_id`` deals the documents over ``variants`` seeds, so
-    a word is cut in several ways across the corpus; raise ``seed`` by
-    ``variants`` for the next epoch. ``lossless`` says that decoding gave the
+    keyed hash of the ``doc_id`` deals the documents over ``variants`` seeds, and
+    under each a word is cut in up to 64 ways, chosen anew wherever it occurs;
+    raise ``seed`` by ``variants`` for the next epoch. ``lossless`` says that decoding gave the
     text back. Null and empty texts have no tokens. Repeated rows get equal ids.
     """
 
@@ -176,16 +203,17 @@ def encode_documents(
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 rows = []
-                for doc, v, text in zip(part["doc_id"], part["variant"], part["text"]):
+                for doc, v, key, text in zip(*(part[c] for c in ["doc_id", "variant", "key", "text"])):
                     pieces = _pieces(model, dropout, seed + v)
-                    ids = pieces.encode(text)
+                    ids = pieces.encode(text, key)
                     rows.append((doc, v, len(ids), ids, pieces.decode(ids) == text))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in ENCODED.split(", ")])
 
-    variant = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(variants)).cast("int")
+    key = F.xxhash64(F.lit(seed), "doc_id")
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        variant.alias("variant"),
+        F.pmod(key, F.lit(variants)).cast("int").alias("variant"),
+        key.alias("key"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     return texts.mapInPandas(encode, ENCODED)
