@@ -275,6 +275,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert [found[i].text for i in (90, 91, 92)] == ["", "", "a b"]
 
 
+def test_a_teaser_does_not_replace_the_page_and_small_sites_lose_their_menus(spark):
+    # Invented pages of a site with four pages; two of them are the same.
+    page = (
+        "<body><div class='x'><p>Home</p><p>Shop</p></div><div class='y'><p>Story {0} is a long one, "
+        "told in many words.</p></div><div class='z'><article><p>Next: {0}</p></article></div></body>"
+    )
+    rows = [(i, "http://c.example/x", page.format(min(i, 2))) for i in range(4)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in site_tree.main_text(df).collect()}
+    assert found == {
+        i: f"Story {min(i, 2)} is a long one, told in many words. Next: {min(i, 2)}" for i in range(4)
+    }
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     for result in (

@@ -9,14 +9,17 @@ one layout and recurring contents, articles have neither.
 A page loses every branch whose node matters too little on its site. Elements
 that say themselves that they are no article text (``nav``, ``class="ad"``) go
 too, which also covers sites with too few pages to compare. An ``article`` or
-``main`` element always stays, and its text is preferred to text around it. A
-page of which nothing would be left keeps its branches.
+``main`` element adds to the importance of its branches. What is left around
+such elements goes only if they hold most of the text, so a teaser doesn't
+replace the page it stands on. A page of which nothing would be left keeps its
+branches.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from zlib import crc32
 
@@ -48,8 +51,10 @@ ASIDE_WORDS = (
     "subscribe toolbar widget widgets"
 ).split()
 MAIN = ["article", "main"]
+#: What a main element adds to the importance of the branches around and in it.
+MAIN_BONUS = 0.2
 
-NODES = "host string, path string, layout long, content long"
+NODES = "host string, page long, path string, layout long, content long"
 TEXTS = "page_id long, url string, text string"
 
 
@@ -66,7 +71,7 @@ class Page(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], bool, str]] = []
         self.layouts: dict[str, int] = {}
         self.contents: dict[str, int] = {}
-        self.around_main: set[str] = set()
+        self.with_main: set[str] = set()
         self.parts: list[str] = []
         self.feed(html)
         self.close()
@@ -106,8 +111,8 @@ class Page(HTMLParser):
         path = f"{above}/{tag}.{given.get('class', '')}" if tag not in UNCLOSED else above
         self.layouts[above] = crc32(tag.encode(), self.layouts.get(above, 0))
         self.open.append((tag, path, skip, main))
-        if main:
-            self.around_main.update(path for _, path, *_ in self.open)
+        if main or inside:
+            self.with_main.update(path for _, path, *_ in self.open)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -122,13 +127,17 @@ class Page(HTMLParser):
         self.parts.append(data)
 
 
+def hash_of(html: str) -> int:
+    return int.from_bytes(blake2b(html.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"], batch["html"]):
-            page = Page(html)
-            rows += [(host, p, page.layouts.get(p, 0), c) for p, c in page.contents.items()]
-        yield pd.DataFrame(rows, columns=["host", "path", "layout", "content"])
+            page, key = Page(html), hash_of(html)
+            rows += [(host, key, p, page.layouts.get(p, 0), c) for p, c in page.contents.items()]
+        yield pd.DataFrame(rows, columns=["host", "page", "path", "layout", "content"])
 
 
 def node_importance(pages: DataFrame, weight: float = 0.5) -> DataFrame:
@@ -136,9 +145,9 @@ def node_importance(pages: DataFrame, weight: float = 0.5) -> DataFrame:
 
     Importance is the weighted mean of two entropies, each as a share of the
     largest possible: that of the branch's layouts over the pages that have it,
-    and that of its contents.
+    and that of its contents. Copies of a page count once.
     """
-    nodes = pages.select("host", "html").mapInPandas(_nodes, NODES)
+    nodes = pages.select("host", "html").mapInPandas(_nodes, NODES).distinct()
     pairs = nodes.groupBy("host", "path", "layout", "content").agg(F.count(F.lit(1)).alias("n"))
 
     def entropy(of: str) -> DataFrame:
@@ -162,25 +171,36 @@ def node_importance(pages: DataFrame, weight: float = 0.5) -> DataFrame:
     )
 
 
-def _main_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = []
-        for html, dropped in zip(batch["html"], batch["dropped"]):
-            gone = set(dropped) if dropped is not None else set()
-            page = Page(html)
-            gone -= page.around_main
-            blocks = [b for b in page.blocks if gone.isdisjoint(b[0])] or page.blocks
-            inside = [text for _, main, text in blocks if main]
-            texts.append(" ".join(inside or [text for *_, text in blocks]))
-        yield batch[["page_id", "url"]].assign(text=texts)
-
-
-def main_text(pages: DataFrame, min_pages: int = 20, min_importance: float = 0.4) -> DataFrame:
+def _main_text(min_importance: float):
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = []
+            for html, paths, importance in zip(batch["html"], batch["paths"], batch["importance"]):
+                page = Page(html)
+                gone = set()
+                if paths is not None:
+                    gone = {
+                        path
+                        for path, value in zip(paths, importance)
+                        if value + MAIN_BONUS * (path in page.with_main) < min_importance
+                    }
+                blocks = [b for b in page.blocks if gone.isdisjoint(b[0])] or page.blocks
+                inside = [text for _, main, text in blocks if main]
+                every = [text for *_, text in blocks]
+                most = 2 * sum(map(len, inside)) > sum(map(len, every))
+                texts.append(" ".join(inside if most else every))
+            yield batch[["page_id", "url"]].assign(text=texts)
+
+    return extract
+
+
+def main_text(pages: DataFrame, min_pages: int = 3, min_importance: float = 0.4) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of ``pages``.
 
     ``pages`` has page_id, url and html. White space in a block becomes one
     space and blocks are joined by one. A branch is dropped if ``min_pages`` of
-    its host have it and its importance is below ``min_importance``. A null or
+    its host have it and its importance, with that of a main element added, is
+    below ``min_importance``. A null or
     empty page, and one without article text, gives an empty text. Pages
     without a readable url share one host. Repeated rows are treated one by one.
     """
@@ -194,8 +214,11 @@ def main_text(pages: DataFrame, min_pages: int = 20, min_importance: float = 0.4
         node_importance(rows)
         .where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
         .groupBy("host")
-        .agg(F.collect_list("path").alias("dropped"))
+        .agg(F.collect_list(F.struct("path", "importance")).alias("dropped"))
+        .select("host", F.col("dropped.path").alias("paths"), F.col("dropped.importance").alias("importance"))
     )
     found = rows.join(materialize(dropped, "site-branches"), "host", "left")
-    texts = found.select("page_id", "url", "html", "dropped").mapInPandas(_main_text, TEXTS)
+    texts = found.select("page_id", "url", "html", "paths", "importance").mapInPandas(
+        _main_text(min_importance), TEXTS
+    )
     return texts.withColumn("n_chars", F.length("text").cast("long"))
