@@ -138,3 +138,43 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     return all_nodes.join(labels, all_nodes["node"] == labels["src"], "left").select(
         "node", F.least(F.coalesce("m", "node"), F.col("node")).alias("component")
     )
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """(node, neighbours, triangles) of every node with a neighbour; edges are undirected.
+
+    Each edge points from its end with fewer neighbours to the one with more
+    (ties by name). A node then points to at most sqrt(2 * edges) others, however
+    many neighbours it has, so listing the pairs it points to stays cheap for
+    hubs: a star gives none. A pair that is itself an edge closes a triangle,
+    which is found once and counted for its three corners.
+    """
+    once = _cut(
+        edges.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .where("a != b")
+        .distinct()
+    )
+    degree = (
+        once.select(F.explode(F.array("a", "b")).alias("node"))
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("neighbours"))
+    )
+    sized = once.join(degree.toDF("a", "n_a"), "a").join(degree.toDF("b", "n_b"), "b")
+    a = F.struct(F.col("n_a").alias("n"), F.col("a").alias("node"))
+    b = F.struct(F.col("n_b").alias("n"), F.col("b").alias("node"))
+    pointed = _cut(sized.select(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")))
+    pairs = (
+        pointed.toDF("low", "mid")
+        .join(pointed, "low")
+        .where(F.col("mid") < F.col("high"))
+        .select("low", "mid", "high")
+    )
+    closed = pairs.join(pointed.toDF("mid", "high"), ["mid", "high"])
+    corners = (
+        closed.select(F.explode(F.array("low.node", "mid.node", "high.node")).alias("node"))
+        .groupBy("node")
+        .agg(F.count(F.lit(1)).alias("triangles"))
+    )
+    return degree.join(corners, "node", "left").select(
+        "node", "neighbours", F.coalesce("triangles", F.lit(0).cast("long")).alias("triangles")
+    )

@@ -99,13 +99,15 @@ def _delivery_columns() -> list[Column]:
     ]
 
 
-def deliveries(pages: DataFrame, valid_only: bool = True) -> DataFrame:
+def deliveries(pages: DataFrame, valid_only: bool = True, once: bool = True) -> DataFrame:
     """One row per post element of a usable page, page copies collapsed.
 
     Columns: fetch_id, pos, list_id, polled_at, landed_at, id, id_num, body,
     lang, createdAt, retweeted (null as false), has_user, user_id, user_name,
     user_screen_name, user_email and valid. With ``valid_only`` (the default)
-    only publishable posts are kept; ``id_num`` is then never null.
+    only publishable posts are kept; ``id_num`` is then never null. With
+    ``once=False`` copies of landed pages stay, which saves a shuffle where
+    repeats can't change the result (a minimum, a maximum, a distinct set).
 
     Columns a query does not use are pruned before the shuffle that collapses
     page copies.
@@ -113,7 +115,7 @@ def deliveries(pages: DataFrame, valid_only: bool = True) -> DataFrame:
     elements = valid_page_elements(pages).select(*_delivery_columns())
     if valid_only:
         elements = elements.where(F.col("valid"))
-    return elements.dropDuplicates(["fetch_id", "pos"])
+    return elements.dropDuplicates(["fetch_id", "pos"]) if once else elements
 
 
 def pages_once(pages: DataFrame) -> DataFrame:

@@ -166,3 +166,70 @@ def approx_distinct_authors_daily(
     return d.groupBy(F.to_date("createdAt").alias("day")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("authors_estimate")
     )
+
+
+def held_spans(seen: DataFrame) -> DataFrame:
+    """(author_id, handle, start, end): each unbroken run of an author under one handle.
+
+    ``seen`` has distinct (author_id, handle, polled_at) rows; an author's rows
+    are ordered by poll time, ties by handle.
+    """
+    rows = seen.withColumn("_bucket", time_bucket("polled_at"))
+    order = [F.col("polled_at"), F.col("handle")]
+    steps = with_previous(rows, ["author_id"], "_bucket", order, ["handle", "polled_at"])
+    starts = steps.where(~F.col("handle").eqNullSafe(F.col("prev_handle")))
+    last = seen.groupBy("author_id").agg(F.max("polled_at").alias("_last"))
+    runs = Window.partitionBy("author_id").orderBy("polled_at", "handle")
+    return starts.join(last, "author_id").select(
+        "author_id",
+        "handle",
+        F.col("polled_at").alias("start"),
+        F.coalesce(F.lead("prev_polled_at").over(runs), "_last").alias("end"),
+    )
+
+
+def colliding_handles(spans: DataFrame) -> DataFrame:
+    """(handle, author_ids, first_at) for handles that different authors held at one moment.
+
+    A sweep over the start times of a handle's spans, without pairing them: a
+    span meets another one if an earlier span ends at or after its start, or the
+    next one starts at or before its end. Spans of one author never meet, so
+    whatever a span meets is another author's. The sweep runs per hour of start
+    times, so a handle with very many holders is spread over tasks.
+    """
+    starts = (
+        spans.groupBy("handle", "start")
+        .agg(F.collect_set("author_id").alias("authors"), F.max("end").alias("end"))
+        .withColumn("_bucket", time_bucket("start"))
+    )
+    swept = with_running_max_before(starts, ["handle"], "start", "end", "_bucket", "_end_before")
+    back = swept.withColumn("_bucket", -F.col("_bucket"))
+    swept = with_previous(
+        back, ["handle"], "_bucket", [-F.unix_micros("start")], ["start"], prefix="next_"
+    )
+    joins = (F.size("authors") > 1) | F.coalesce(F.col("_end_before") >= F.col("start"), F.lit(False))
+    met = joins | F.coalesce(F.col("next_start") <= F.col("end"), F.lit(False))
+    return (
+        swept.where(met)
+        .groupBy("handle")
+        .agg(
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("authors")))).alias("author_ids"),
+            F.min(F.when(joins, F.col("start"))).alias("first_at"),
+        )
+    )
+
+
+def author_handle_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Handles that two or more author ids held at the same time, which make permalinks ambiguous.
+
+    An author holds a handle from the first to the last delivery of each
+    unbroken run under it, both included. A handle taken over later is no collision.
+    """
+    use_utc(spark)
+    d = _with_author(pg.deliveries(tables.timeline_pages(spark, root), once=False))
+    seen = (
+        d.where(F.col("user_screen_name") != "")
+        .select(F.col("user_id").alias("author_id"), F.lower("user_screen_name").alias("handle"), "polled_at")
+        .distinct()
+    )
+    return colliding_handles(held_spans(seen))

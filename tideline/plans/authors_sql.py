@@ -106,3 +106,24 @@ l AS (SELECT DISTINCT id, id_num, user_id, rtrim(found, '.,;:!?'')') AS link
 SELECT link, count(*) AS posts, count(DISTINCT nullif(user_id, '')) AS authors,
        arg_min(id, (id_num, id)) AS first_id
 FROM l WHERE link NOT IN ('http://', 'https://') GROUP BY link"""
+
+AUTHOR_HANDLE_COLLISIONS_SQL = f"""WITH {DELIVERIES_CTE},
+d AS (SELECT DISTINCT user_id AS a, lower(user_screen_name) AS h, polled_at AS t
+      FROM vd WHERE {_WITH_AUTHOR} AND user_screen_name <> ''),
+s AS (SELECT *, CASE WHEN h = lag(h) OVER w THEN 0 ELSE 1 END AS new
+      FROM d WINDOW w AS (PARTITION BY a ORDER BY t, h)),
+r AS (SELECT *, sum(new) OVER (PARTITION BY a ORDER BY t, h) AS run FROM s),
+spans AS (SELECT a, h, min(t) AS s, max(t) AS e FROM r GROUP BY a, h, run)
+SELECT x.h AS handle, list_sort(list_distinct(list(x.a))) AS author_ids,
+       min(greatest(x.s, y.s)) AS first_at
+FROM spans x JOIN spans y ON x.h = y.h AND x.a <> y.a AND x.s <= y.e AND y.s <= x.e
+GROUP BY x.h"""
+
+RETWEET_SOURCES_SQL = f"""WITH {_LATEST_CTE},
+rt AS (SELECT id, id_num, lower(regexp_extract(body, '^RT @([A-Za-z0-9_]+): ', 1)) AS handle,
+              regexp_replace(body, '^RT @[A-Za-z0-9_]+: ', '') AS rest
+       FROM lv WHERE regexp_matches(body, '^RT @[A-Za-z0-9_]+: '))
+SELECT rt.id, rt.handle, arg_min(vd.id, vd.id_num) AS source_id
+FROM rt LEFT JOIN vd ON lower(vd.user_screen_name) = rt.handle AND vd.body = rt.rest
+  AND vd.id_num < rt.id_num
+GROUP BY rt.id, rt.handle"""

@@ -77,3 +77,46 @@ def shared_links(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct(F.nullif("user_id", F.lit(""))).alias("authors"),
         F.min(F.struct("id_num", "id"))["id"].alias("first_id"),
     )
+
+
+#: A retweet's body: the mark, the handle of the post it repeats, and that post's body.
+RETWEET_PATTERN = r"(?s)\ART @([A-Za-z0-9_]+): (.*)\z"
+#: Parts into which the retweets of one body are spread.
+RETWEET_PARTS = 64
+
+
+def retweet_links(d: DataFrame, parts: int = RETWEET_PARTS) -> DataFrame:
+    """(id, handle, source_id): the first post that each retweet in deliveries ``d`` repeats.
+
+    Of all posts under a handle with one body only the smallest id matters: if
+    that is not smaller than the retweet's own, none is. So sources are reduced
+    to one row per handle and body before the join. Bodies meet as SHA-256
+    hashes. Retweets of one body are dealt into ``parts``, and the body's source
+    is copied once to each part that occurs, so a body repeated a million times
+    is not one task.
+    """
+    latest = pg.latest_per(d, ["id"], ["id_num", "body"]).where(F.col("body").rlike(RETWEET_PATTERN))
+    retweets = latest.select(
+        "id",
+        "id_num",
+        F.lower(F.regexp_extract("body", RETWEET_PATTERN, 1)).alias("handle"),
+        F.sha2(F.regexp_extract("body", RETWEET_PATTERN, 2), 256).alias("sha"),
+        F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"),
+    )
+    sources = (
+        d.where(F.col("user_screen_name") != "")
+        .groupBy(F.lower("user_screen_name").alias("handle"), F.sha2("body", 256).alias("sha"))
+        .agg(F.min(F.struct("id_num", "id")).alias("source"))
+    )
+    wanted = retweets.select("handle", "sha", "part").distinct().join(sources, ["handle", "sha"])
+    return retweets.join(wanted, ["handle", "sha", "part"], "left").select(
+        "id",
+        "handle",
+        F.when(F.col("source.id_num") < F.col("id_num"), F.col("source.id")).alias("source_id"),
+    )
+
+
+def retweet_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Every retweet with the earliest ingested post that it repeats word for word, if there is one."""
+    use_utc(spark)
+    return retweet_links(pg.deliveries(tables.timeline_pages(spark, root), once=False))

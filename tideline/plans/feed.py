@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.posts import post_is_valid
+from tideline.functions.posts import parse_created_at, post_is_valid
 from tideline.operators import pages as pg
 from tideline.operators.ordered import time_bucket, with_previous
 from tideline.operators.quantiles import exact_percentiles
@@ -477,3 +477,45 @@ def post_sample_per_list(
     bits = F.xxhash64(F.lit(seed), "list_id", "id").bitwiseAND(F.lit((1 << 53) - 1))
     u = bits / F.lit(float(1 << 53))
     return d.where(u < F.lit(fraction))
+
+
+def list_freshness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll, the age of the newest post its list had delivered by then.
+
+    Polls of a list at the same moment see each other's posts, whatever the
+    order in which pages landed. The running maximum is taken per hour of poll
+    time and carried over from earlier hours, so a list with a large share of
+    all polls is spread over tasks.
+    """
+    created = F.transform(
+        "data", lambda p: F.when(post_is_valid(p), parse_created_at(p["created_at"]))
+    )
+    polls = (
+        _pages(spark, root)
+        .where(F.col("list_id").isNotNull() & F.col("polled_at").isNotNull())
+        .select(
+            "fetch_id",
+            "list_id",
+            "polled_at",
+            pg.page_is_valid().alias("ok"),
+            F.when(pg.page_is_valid(), F.array_max(created)).alias("_newest"),
+            time_bucket("polled_at").alias("_hour"),
+        )
+        .dropDuplicates(["fetch_id"])
+    )
+    # Ordered by time alone, a window's frame includes all rows of the same moment.
+    so_far = Window.partitionBy("list_id", "_hour").orderBy("polled_at")
+    earlier = Window.partitionBy("list_id").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        polls.groupBy("list_id", "_hour")
+        .agg(F.max("_newest").alias("_max"))
+        .select("list_id", "_hour", F.max("_max").over(earlier).alias("_before"))
+    )
+    newest = F.greatest(F.col("_so_far"), F.col("_before"))
+    age = (F.unix_micros("polled_at") - F.unix_micros("newest_created_at")) / F.lit(1_000_000.0)
+    return (
+        polls.withColumn("_so_far", F.max("_newest").over(so_far))
+        .join(before, ["list_id", "_hour"])
+        .select("fetch_id", "list_id", "polled_at", "ok", newest.alias("newest_created_at"))
+        .withColumn("age_s", age)
+    )

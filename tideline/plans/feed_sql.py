@@ -177,3 +177,12 @@ per AS (SELECT list_id, CAST(createdAt AS DATE) AS day, lang, count(*) AS posts
         FROM lv WHERE rn = 1 GROUP BY 1, 2, 3)
 SELECT list_id, day, lang, posts, posts / sum(posts) OVER (PARTITION BY list_id, day) AS share
 FROM per"""
+
+LIST_FRESHNESS_REPORT_SQL = f"""WITH {DELIVERIES_CTE},
+polls AS (SELECT fetch_id, list_id, polled_at,
+                 error IS NULL AND data IS NOT NULL AS ok
+          FROM pages1 WHERE list_id IS NOT NULL AND polled_at IS NOT NULL),
+r AS (SELECT polls.*, (SELECT max(createdAt) FROM vd
+        WHERE vd.list_id = polls.list_id AND vd.polled_at <= polls.polled_at) AS newest_created_at
+      FROM polls)
+SELECT *, (epoch_us(polled_at) - epoch_us(newest_created_at)) / 1e6 AS age_s FROM r"""

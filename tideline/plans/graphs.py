@@ -82,3 +82,19 @@ def list_clusters(spark: SparkSession, root: str) -> DataFrame:
     return graph.connected_components(nodes, edges).select(
         F.col("node").alias("list_id"), F.col("component").alias("cluster")
     )
+
+
+def mention_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """How many neighbours and triangles each handle has in the undirected mention graph.
+
+    ``clustering`` is the share of a handle's pairs of neighbours that are
+    neighbours too: high in a community, low around a mere audience.
+    """
+    _, edges = mention_graph(_deliveries(spark, root))
+    n = F.col("neighbours")
+    return graph.triangles(edges).select(
+        F.col("node").alias("handle"),
+        "neighbours",
+        "triangles",
+        F.when(n > 1, F.col("triangles") / (n * (n - 1) / 2)).alias("clustering"),
+    )

@@ -206,7 +206,13 @@ def line_reject_reason():
 
 
 def json_lines_split(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Raw lines to ``(records, rejects)``.
+    """Raw lines to ``(records, rejects)``, as ``json_line_posts`` with keyed records."""
+    posts, rejects = json_line_posts(lines, line_col)
+    return rec.keyed_records(posts), rejects
+
+
+def json_line_posts(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Raw lines to ``(posts, rejects)``.
 
     Every line counts: a file landed twice gives its records twice. Rejects
     carry list_id, polled_at (when readable), reason and the raw line or post.
@@ -236,7 +242,7 @@ def json_lines_split(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     posts = elements.where(post_is_valid(F.col("p"))).select(
         "polled_at", *post_fields(F.col("p"))
     )
-    return rec.keyed_records(posts), bad_lines.unionByName(bad_posts)
+    return posts, bad_lines.unionByName(bad_posts)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -257,6 +263,40 @@ def ingest_json_lines(
     return records
 
 
+def ingest_sources_to_topic(
+    pages: DataFrame,
+    lines: DataFrame,
+    reject_path: str,
+    topic: str = DEFAULT_TOPIC,
+    format: str = "kafka",
+    path: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The main ingest: landed pages and raw JSON lines in, keyed records published.
+
+    ``lines`` comes from ``read_json_lines``. Rejects of both sources are appended
+    to ``reject_path`` with their reasons. ``format``, ``path`` and ``options`` go
+    to the writer; for Kafka, ``sinks.log.ACKED_KAFKA_OPTIONS`` asks for
+    acknowledgement by all replicas. A writer that gets no acknowledgement for a
+    record fails its task and so the job; a rerun then publishes everything
+    again, since there is no transaction. Returns (topic, key, value) of the
+    records handed over, repeats included.
+    """
+    line_records, line_rejects = json_lines_split(lines)
+    rejects = pg.rejects_of(pages).withColumn("source", F.lit("timeline_pages")).unionByName(
+        line_rejects.withColumn("source", F.lit("page_lines"))
+    )
+    rejects.write.mode("append").parquet(reject_path)
+    records = (
+        ingest_records(pages)
+        .drop("headers")
+        .unionByName(line_records)
+        .withColumn("topic", F.lit(topic))
+    )
+    log_publish(records, format, path, options)
+    return records.select("topic", "key", "value")
+
+
 def latest_newest_n(
     pages: DataFrame, n_by_list: DataFrame | None = None, n: int = 20
 ) -> DataFrame:
@@ -361,6 +401,8 @@ __all__ = [
     "ingest_pages_to_log",
     "ingest_records",
     "ingest_registered_lists",
+    "ingest_sources_to_topic",
+    "json_line_posts",
     "json_lines_split",
     "keyed_records",
     "latest_newest_n",

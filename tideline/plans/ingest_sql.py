@@ -134,3 +134,29 @@ ranked AS (
 SELECT list_id, rank::INTEGER AS rank, 'twitter_de_content' AS topic, url AS key, value,
        polled_at AS timestamp
 FROM ranked WHERE rank <= n"""
+
+# Elements of good raw lines; json_valid guards every JSON function.
+LINE_ELEMENTS_CTE = """
+js AS (SELECT CASE WHEN json_valid(line) THEN line::JSON END AS j FROM page_lines),
+good AS (SELECT j, TRY_CAST(j->>'polled_at' AS TIMESTAMPTZ) AS polled_at FROM js
+         WHERE json_type(j) = 'OBJECT' AND j->>'error' IS NULL AND j->>'list_id' IS NOT NULL
+           AND json_type(j, '$.data') = 'ARRAY' AND TRY_CAST(j->>'polled_at' AS TIMESTAMPTZ) IS NOT NULL),
+le AS (SELECT polled_at, unnest(json_extract(j, '$.data[*]')) AS e FROM good),
+lp AS (SELECT polled_at, struct_pack(id_str := e->>'id_str', text := e->>'text',
+         full_text := e->>'full_text', lang := e->>'lang', created_at := e->>'created_at',
+         retweeted := TRY_CAST(e->>'retweeted' AS BOOLEAN),
+         "user" := CASE WHEN json_type(e, '$.user') = 'OBJECT' THEN struct_pack(
+           id_str := e->'user'->>'id_str', name := e->'user'->>'name',
+           screen_name := e->'user'->>'screen_name', email := e->'user'->>'email') END) AS p
+       FROM le)"""
+
+INGEST_JSON_LINES_SQL = f"""WITH {LINE_ELEMENTS_CTE}
+SELECT 'twitter_de_content' AS topic, {URL_SQL} AS key, {WIRE_JSON_SQL} AS value,
+       polled_at AS "timestamp"
+FROM lp WHERE {VALID_POST_SQL}"""
+
+INGEST_SOURCES_TO_TOPIC_SQL = f"""WITH {LINE_ELEMENTS_CTE}, {DELIVERIES_CTE}
+SELECT 'twitter_de_content' AS topic, {URL_SQL} AS key, {WIRE_JSON_SQL} AS value
+FROM lp WHERE {VALID_POST_SQL}
+UNION ALL
+SELECT 'twitter_de_content', {URL_SQL}, {WIRE_JSON_SQL} FROM vd"""

@@ -1,5 +1,14 @@
 """Independent SQL (DuckDB dialect) stating what the log jobs and post-table reports return."""
 
+from tideline.plans.ingest_sql import (
+    AUTHOR_SQL,
+    CREATED_AT_SQL,
+    DELIVERIES_CTE,
+    LINE_ELEMENTS_CTE,
+    URL_SQL,
+    VALID_POST_SQL,
+)
+
 # Log records whose value is a JSON object with a non-null id, decoded by field name.
 DECODED_CTE = """
 dec AS (
@@ -104,3 +113,34 @@ w AS (SELECT l.* FROM l LEFT JOIN s ON s.id = l.id
 SELECT * FROM w
 UNION ALL
 SELECT * FROM s WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.id = s.id)"""
+
+LOG_EMAIL_ERASURE_SQL = f"""WITH {DECODED_CTE}
+SELECT topic, "partition", "offset", r.key,
+       to_json(struct_pack(id := dec.id, text := dec.text, url := dec.url, lang := dec.lang,
+         createdAt := strftime(dec.createdAt, '%Y-%m-%dT%H:%M:%SZ'),
+         author := CASE WHEN dec.author IS NOT NULL THEN struct_pack(id := dec.author.id,
+           name := dec.author.name, screen_name := dec.author.screen_name, email := NULL::VARCHAR) END,
+         retweeted := dec.retweeted))::VARCHAR AS value, headers, r."timestamp"
+FROM dec JOIN log_records r USING (topic, "partition", "offset")
+UNION ALL
+SELECT topic, "partition", "offset", key, NULL, headers, "timestamp" FROM log_records WHERE value IS NULL"""
+
+# All versions of a post in the landed pages, raw lines, log and stored table.
+_POST = f"""{URL_SQL} AS url, p.lang AS lang, {CREATED_AT_SQL} AS createdAt, {AUTHOR_SQL} AS author,
+  coalesce(p.retweeted, false) AS retweeted, polled_at AS delivered_at"""
+
+POST_TABLE_REBUILD_SQL = f"""WITH {LINE_ELEMENTS_CTE}, {DELIVERIES_CTE}, {DECODED_CTE},
+c AS (
+  SELECT p.id_str AS id, coalesce(p.full_text, p.text) AS text, {_POST} FROM vd
+  UNION ALL
+  SELECT p.id_str AS id, coalesce(p.full_text, p.text) AS text, {_POST} FROM lp WHERE {VALID_POST_SQL}
+  UNION ALL
+  SELECT id, text, url, lang, createdAt, author, retweeted, "timestamp" FROM dec
+  UNION ALL
+  SELECT id, text, url, lang, createdAt, author, retweeted, delivered_at FROM stored_posts),
+v AS (SELECT *, to_json(struct_pack(id := id, text := text, url := url, lang := lang,
+        createdAt := strftime(createdAt, '%Y-%m-%dT%H:%M:%SZ'), author := author,
+        retweeted := retweeted))::VARCHAR AS value FROM c)
+SELECT id, text, url, lang, createdAt, author, retweeted, CAST(createdAt AS DATE) AS created_date,
+       delivered_at
+FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered_at DESC, value DESC) = 1"""

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tideline.functions.posts import post_struct_of_columns, wire_json
 from tideline.operators import log as lg
+from tideline.operators import pages as pg
+from tideline.operators import records as rec
+from tideline.plans.ingest import json_line_posts
+from tideline.plans.quarantine import quarantine_rows
 from tideline.schemas import POST_FIELDS
 from tideline.session import scratch_path, use_utc
 from tideline.sinks import table as tb
@@ -80,6 +85,55 @@ def post_jsonl_export(spark: SparkSession, root: str, path: str | None = None) -
     )
 
 
+def rebuild_candidates(
+    pages: DataFrame, lines: DataFrame, records: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """Every version of a post that pages, raw lines, the log and the stored table hold."""
+    landed = rec.normalize_elements(pg.valid_page_elements(pages), keep=["polled_at"])
+    from_lines, _ = json_line_posts(lines)
+    polled = landed.unionByName(from_lines).withColumnRenamed("polled_at", "delivered_at")
+    logged, _ = lg.log_decode(records)
+    columns = [*POST_FIELDS, "delivered_at"]
+    return polled.select(columns).unionByName(logged.select(columns)).unionByName(stored.select(columns))
+
+
+def latest_versions(candidates: DataFrame) -> DataFrame:
+    """Per post id its latest version; ties go to the greatest wire JSON in byte order.
+
+    Versions are reduced before the shuffle, so a post published thousands of
+    times is no hot key, and repeated rows change nothing.
+    """
+    value = wire_json(post_struct_of_columns()).cast("binary").alias("_value")
+    version = F.struct("delivered_at", value, *[F.col(c) for c in POST_FIELDS if c != "id"])
+    best = candidates.groupBy("id").agg(F.max(version).alias("_best"))
+    return best.select("id", "_best.*").select(*POST_FIELDS, "delivered_at")
+
+
+def post_table_rebuild(
+    spark: SparkSession, root: str, path: str | None = None, reject_path: str | None = None
+) -> DataFrame:
+    """Rebuild the whole post table from everything kept, after a loss.
+
+    Landed pages, raw lines, the log and the stored table are merged into a new
+    table at ``path``, partitioned by creation date; what any of them had to set
+    aside is appended to ``reject_path``. Running it again with the new table in
+    place of the stored one gives the same table.
+    """
+    use_utc(spark)
+    candidates = rebuild_candidates(
+        tables.timeline_pages(spark, root),
+        tables.page_lines(spark, root),
+        tables.log_records(spark, root),
+        tables.stored_posts(spark, root),
+    )
+    quarantine_rows(spark, root).write.mode("append").parquet(
+        reject_path or scratch_path(spark, "rebuild-rejects")
+    )
+    path = path or scratch_path(spark, "rebuilt-post-table")
+    tb.post_table_sink(latest_versions(candidates), path)
+    return tb.read_post_table(spark, path)
+
+
 def post_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The stored post table after merging the log into a copy of it; the given table stays as it is."""
     use_utc(spark)
