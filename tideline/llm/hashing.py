@@ -61,3 +61,8 @@ def word_hashes(text: str) -> np.ndarray:
         parts.append(Hashes(part).of(edges[::2], edges[1::2]))
         data = data[len(part) :]
     return np.concatenate(parts) if parts else np.empty(0, "u8")
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``starts[i]``, ``starts[i] + 1`` and so on, ``lengths[i]`` of them for each i, in a row."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import exact, jaccard, packing, passages, pieces, quality, shards, site_tree, suffixes, token_counts
+from tideline.llm import alignment, collocations, exact, jaccard, languages, packing, passages, pieces, quality, shards, site_tree, suffixes, token_counts
 from tideline.llm.common import table
 from tideline.session import scratch_path
 
@@ -83,3 +83,27 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words and more that nearly repeat one in another document."""
     return passages.similar_passages(table(spark, root, "documents"))
+
+
+def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model line up in every document."""
+    return alignment.align_tokenizers(
+        table(spark, root, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.LanguageModel.learn(docs.where(~held_out))
+    return languages.label_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The most telling phrases of two and three words in each language."""
+    return collocations.mine_collocations(table(spark, root, "documents"))
