@@ -35,7 +35,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: Characters that are tokenized in one call; longer texts are cut before single spaces.
 PART = 1 << 20
 #: Bytes of text aligned together, and windows looked up together.
-CHUNK, WINDOWS = 4 << 20, 1 << 19
+CHUNK, WINDOWS = 2 << 20, 1 << 19
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ALIGNED = (
@@ -297,7 +297,7 @@ def align_tokenizers(
     piece_model: str,
     with_groups: bool = False,
     hot_pairs: int = 1 << 17,
-    windows: int = 300_000,
+    windows: int = 150_000,
 ) -> DataFrame:
     """How the tokens of two tokenizers cover each document of ``docs`` (``doc_id``, ``text``).
 
@@ -326,10 +326,9 @@ def align_tokenizers(
     counts = materialize(counts, "pair-counts")
     most = counts.groupBy("a").agg(F.max("n").alias("most"))
     ranked = counts.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
-    hot = ranked.orderBy(F.col("n").desc(), "pair").limit(hot_pairs).toPandas().sort_values("pair")
-    if hot.empty:
-        hot.loc[0] = [-1, 0, 0]
-    tables = (hot[c].to_numpy("i8") for c in ("pair", "n", "best"))
+    hot = ranked.orderBy(F.col("n").desc(), "pair").limit(hot_pairs).toArrow().sort_by("pair")
+    # No pair has the code -1, which stands in where there are none.
+    tables = (np.append(-1, hot[c].to_numpy()) for c in ("pair", "n", "best"))
     schema = ALIGNED.replace("pairs", "n_best long, count_sum long, pairs")
     summed = found.mapInArrow(_hot_sums(*tables), schema)
     rest = (

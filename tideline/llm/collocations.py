@@ -163,9 +163,9 @@ def _table(codes: DataFrame) -> np.ndarray:
     """The bit table of a column of codes. Tasks build it; the driver gets at most 8 MB."""
     bit = F.shiftrightunsigned("code", 64 - BITS)
     word = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - BITS}) & 63 as int))")
-    rows = codes.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(word).alias("bits")).toPandas()
+    rows = codes.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(word).alias("bits")).toArrow()
     table = np.zeros(1 << (BITS - 6), "i8")
-    table[rows["at"].to_numpy("i8")] = rows["bits"].to_numpy("i8")
+    table[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return table.view("u8")
 
 
@@ -205,7 +205,9 @@ def _speller(table: np.ndarray) -> Callable:
 def frequent_phrases(
     texts: DataFrame, least: int, sample: int, passes: list[int] | None = None
 ) -> DataFrame:
-    """(code, size, n) of words and phrases, with exact counts; those of ``least`` and more are complete.
+    """(code, size, n) of all words and phrases that occur ``least`` times and more, with exact counts.
+
+    Size 0 stands for all words of a language, however few.
 
     ``texts`` has ``lang`` and ``text`` without nulls. ``passes``, if given, gets
     the number of new frequent parts that each pass over all texts found.
@@ -221,9 +223,10 @@ def frequent_phrases(
     table = _table(count(chosen, None, None, True).where(F.col("n") >= lowered))
     before, counts = None, None
     while True:
-        new = materialize(count(texts, table, before, before is None), "phrase-counts")
+        found = count(texts, table, before, before is None)
+        new = materialize(found.where((F.col("n") >= least) | (F.col("size") == 0)), "phrase-counts")
         counts = new if counts is None else counts.unionByName(new)
-        after = table | _table(new.where((F.col("n") >= least) & F.col("size").isin(1, 2)))
+        after = table | _table(new.where(F.col("size").isin(1, 2)))
         if passes is not None:
             passes.append(int(np.bitwise_count(after ^ table).sum()))
         if (after == table).all():
@@ -255,7 +258,7 @@ def mine_collocations(
     """
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counts = frequent_phrases(texts, least, sample, passes)
-    frequent = counts.where((F.col("n") >= least) & (F.col("size") > 0)).select("code", "size", "n")
+    frequent = counts.where("size > 0").select("code", "size", "n")
     found = texts.mapInArrow(
         _speller(_table(frequent.where("size > 1"))),
         "code long, lang_code long, lang string, phrase string, cuts array<struct<left: long, right: long>>",

@@ -34,7 +34,7 @@ from tideline.operators.graph import connected_components
 WIDTH = 5
 BANDS, ROWS = 28, 5
 #: Texts, and shingles, that one block may hold.
-BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
+BLOCK, BLOCK_SHINGLES = 1024, 1 << 20
 STEP = 20
 #: Pairs that are compared at once.
 PAIRS = 1 << 18

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,10 +173,11 @@ class LanguageModel:
         """
         rows = labelled.where("text is not null and lang is not null").select("text", "lang")
         counts = rows.mapInArrow(_counted, "lang string, slot long, n long")
-        found = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
-        langs = sorted(found["lang"].unique())
+        found = counts.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+        langs = sorted(found["lang"].unique().to_pylist())
         table = np.zeros((SLOTS + len(SCRIPT_NAMES), len(langs)))
-        table[found["slot"], found["lang"].map({x: i for i, x in enumerate(langs)}).astype("i8")] = found["n"]
+        column = pc.index_in(found["lang"], pa.array(langs, pa.string())).to_numpy()
+        table[found["slot"].to_numpy(), column] = found["n"].to_numpy()
         seen, letters = table[:SLOTS] + 0.5, table[SLOTS:]
         share = letters / np.maximum(letters.sum(0), 1)
         # Each letter is part of an n-gram of every length, so the scores are shared out among these.

@@ -8,7 +8,7 @@ is one that is too short or mostly repeats itself.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tideline.llm.common import SPACE, WORD, let
 
 #: Characters that count as symbols.
 SYMBOLS = "[#*$%&|<>]"
+#: Words of a text up to which a window's hash and position share one long.
+PACKED = (1 << 16) - 1
 #: Marks that separate the entries of a menu or a link list.
 SEPARATORS = "[|»›•·]"
 #: Phrases that web pages put around their text.
@@ -40,26 +42,41 @@ def _count(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def repeated_words(words: Column) -> Column:
+def repeated_words(words: Column, packed_words: int = PACKED) -> Column:
     """How many words lie in a 3-word window that occurs twice or more.
 
-    Window hashes are sorted together with their positions, packed into one
-    long each: the position takes as many low bits as the word count needs and
-    the hash keeps the rest. Equal windows end up side by side.
+    Window hashes are sorted together with their positions, so equal windows end
+    up side by side. For texts of up to ``packed_words`` words both fit one long, which
+    sorts faster: the position takes the low bits and the hash keeps at least 48.
+    Longer texts keep all 64 bits of the hash.
     """
 
-    def positions(packed: Column, bits: Column) -> Column:
-        def window(x: Column) -> Column:
-            return F.call_function("shiftright", x, bits)
-
-        found = F.filter(
-            packed,
-            lambda x, i: F.coalesce(window(x) == window(F.get(packed, i - 1)), F.lit(False))
-            | F.coalesce(window(x) == window(F.get(packed, i + 1)), F.lit(False)),
+    def neighbours(rows: Column, window: Callable[[Column], Column]) -> Column:
+        return F.filter(
+            rows,
+            lambda x, i: F.coalesce(window(x) == window(F.get(rows, i - 1)), F.lit(False))
+            | F.coalesce(window(x) == window(F.get(rows, i + 1)), F.lit(False)),
         )
+
+    def positions(packed: Column, bits: Column) -> Column:
+        found = neighbours(packed, lambda x: F.call_function("shiftright", x, bits))
         low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
         return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low)))
 
+    def windows(w: Column, row: Callable[[Column, Column], Column]) -> Column:
+        """The rows made of each window's hash and position, sorted."""
+        firsts = F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0)))
+        return F.sort_array(
+            F.transform(
+                firsts, lambda x, i: row(F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), i.cast("long"))
+            )
+        )
+
+    def positions_of_many(w: Column) -> Column:
+        rows = windows(w, lambda hashed, i: F.struct(hashed.alias("hash"), i.alias("at")))
+        found = let(rows, lambda s: neighbours(s, lambda x: x["hash"]))
+        return F.sort_array(F.transform(found, lambda x: x["at"]))
+
     def covered(at: Column) -> Column:
         return F.aggregate(
             F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3)))),
@@ -67,24 +84,17 @@ def repeated_words(words: Column) -> Column:
             lambda total, n: total + n,
         )
 
-    def packed(w: Column, bits: Column) -> Column:
-        return F.sort_array(
-            F.transform(
-                F.slice(w, F.lit(1), F.greatest(F.size(w) - 2, F.lit(0))),
-                lambda x, i: F.call_function(
-                    "shiftleft", F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)), bits
-                ).bitwiseOR(i.cast("long")),
-            )
-        )
+    def positions_of_few(w: Column) -> Column:
+        def packed(bits: Column) -> Column:
+            return windows(w, lambda hashed, i: F.call_function("shiftleft", hashed, bits).bitwiseOR(i))
+
+        bits = F.length(F.bin(F.size(w).cast("long")))
+        return let(bits, lambda b: let(packed(b), lambda s: positions(s, b)))
 
     return let(
         words,
         lambda w: let(
-            F.length(F.bin(F.size(w).cast("long"))),
-            lambda bits: let(
-                let(packed(w, bits), lambda s: positions(s, bits)),
-                covered,
-            ),
+            F.when(F.size(w) <= packed_words, positions_of_few(w)).otherwise(positions_of_many(w)), covered
         ),
     )
 
