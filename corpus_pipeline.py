@@ -19,6 +19,10 @@ from tideline.llm.queries import tokenizer_file
 from tideline.llm.suffixes import without_repeats
 
 
+#: Length from which a repeated passage is cut: well below 50 words, whatever their length.
+REPEAT_BYTES = 200
+
+
 def _others(docs: DataFrame) -> list[str]:
     return [c for c in docs.columns if c not in ("doc_id", "text")]
 
@@ -48,18 +52,20 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that near-duplicates connect, keep the one with the smallest ``doc_id``."""
-    kept = (
-        similar_documents(docs)
-        .where("doc_id is null or doc_id = class_id")
-        .select(F.col("doc_id").alias("id"))
-    )
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """Of documents that near-duplicates connect, keep the one with the smallest ``doc_id``.
+
+    Ids may be missing or repeat, so a document is known by its id and text.
+    """
+    name = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text"))
+    found = similar_documents(docs.select(name.alias("doc_id"), "text"))
+    kept = found.where("doc_id = class_id").select(F.col("doc_id").alias("name"))
+    rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
+    return rows.join(kept, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur elsewhere, and drop documents with nothing left."""
-    cut = without_repeats(docs, carry=_others(docs)).where("n_removed = 0 or text rlike '\\\\S'")
+    """Cut passages that occur elsewhere, and drop documents with nothing left."""
+    cut = without_repeats(docs, REPEAT_BYTES, carry=_others(docs)).where("n_removed = 0 or text rlike '\\\\S'")
     return _with_text(cut, "text", docs.columns)
 
 

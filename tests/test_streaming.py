@@ -66,20 +66,39 @@ def test_ingest_stream_restart_equals_batch(spark, staged, scale):
     assert seen == want
 
 
-def test_list_volume_stream_counts_late_pages(spark, staged):
-    src = sf_dir("sf0.01")
-    root = os.path.join(staged, "volume")
-    split_table(src, "timeline_pages", 5, root)
-    work = tempfile.mkdtemp(prefix="volume-stream-")
-    updates = sp.list_volume_updates(
-        table_stream(spark, root, "timeline_pages", PAGE, max_files_per_trigger=1)
-    )
-    run(start_changelog(updates, f"{work}/out", f"{work}/ckpt"))
-    got = read_changelog(
-        spark, f"{work}/out", updates.schema, ["list_id", "window_start"],
-        ["window_end", "polls", "deliveries"],
-    ).select("list_id", "window_start", "window_end", "polls", "deliveries")
-    assert_same_rows(got, streams_sql.LIST_VOLUME_STREAM_SQL, src)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "updates_of,keys,values,query",
+    [
+        (
+            sp.list_volume_updates,
+            ["list_id", "window_start"],
+            ["window_end", "polls", "deliveries"],
+            streams_sql.LIST_VOLUME_STREAM_SQL,
+        ),
+        (
+            lambda pages: sp.poll_failure_updates(pages).where("failures >= 2"),
+            ["list_id", "window_start"],
+            ["window_end", "failures"],
+            streams_sql.POLL_FAILURE_ALERTS_STREAM_SQL,
+        ),
+    ],
+    ids=["volume", "failures"],
+)
+def test_windows_count_pages_that_land_in_reverse_order(spark, tmp_path, updates_of, keys, values, query, scale):
+    """The newest pages land first, one file per micro-batch, with a restart halfway."""
+    src = sf_dir(scale)
+    rows = pq.read_table(os.path.join(src, "timeline_pages.parquet")).sort_by([("polled_at", "descending")])
+    folder, step = tmp_path / "timeline_pages.parquet", -(-rows.num_rows // 6)
+    folder.mkdir()
+    for half in (range(3), range(3, 6)):
+        for i in half:
+            pq.write_table(rows.slice(i * step, step), folder / f"part-{i}.parquet")
+            time.sleep(0.05)
+        updates = updates_of(table_stream(spark, str(tmp_path), "timeline_pages", PAGE, max_files_per_trigger=1))
+        run(start_changelog(updates, f"{tmp_path}/out", f"{tmp_path}/ckpt"))
+    got = read_changelog(spark, f"{tmp_path}/out", updates.schema, keys, values).select(*keys, *values)
+    assert_same_rows(got, query, src)
 
 
 @pytest.mark.parametrize(

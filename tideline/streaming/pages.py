@@ -28,8 +28,6 @@ from tideline.streaming.runner import (
     table_stream,
 )
 
-# How late (after its poll time) a page may land and still be counted in its window.
-LATE_PAGE_DELAY = "32 hours"
 # Where a new author was seen.
 FIRST_SEEN = ["landed_at", "polled_at", "list_id", "screen_name"]
 
@@ -164,18 +162,21 @@ def rejects_stream(
     )
 
 
-def _pages_by_poll_time(pages: DataFrame, delay: str = LATE_PAGE_DELAY) -> DataFrame:
-    """Distinct pages with a watermark on poll time that admits pages landing ``delay`` late."""
-    return (
-        pages.where(F.col("polled_at").isNotNull())
-        .withWatermark("polled_at", delay)
-        .dropDuplicates(["fetch_id", "polled_at"])
-    )
+def _pages_by_poll_time(pages: DataFrame, delay: str | None) -> DataFrame:
+    """Distinct pages with a poll time, counted however late they land.
+
+    The state then holds every ``fetch_id`` and window. With ``delay`` it only
+    holds that much poll time, and pages polled longer before the newest are dropped.
+    """
+    timed = pages.where(F.col("polled_at").isNotNull())
+    if delay is None:
+        return timed.dropDuplicates(["fetch_id"])
+    return timed.withWatermark("polled_at", delay).dropDuplicates(["fetch_id", "polled_at"])
 
 
-def list_volume_updates(pages: DataFrame) -> DataFrame:
+def list_volume_updates(pages: DataFrame, delay: str | None = None) -> DataFrame:
     """Per list and 10-minute window of poll time: usable pages and valid posts delivered."""
-    distinct = _pages_by_poll_time(pages).where(pg.page_is_valid())
+    distinct = _pages_by_poll_time(pages, delay).where(pg.page_is_valid())
     per_page = distinct.select(
         "list_id",
         "polled_at",
@@ -209,9 +210,9 @@ def list_volume_stream(
     ).select("list_id", "window_start", "window_end", "polls", "deliveries")
 
 
-def poll_failure_updates(pages: DataFrame) -> DataFrame:
+def poll_failure_updates(pages: DataFrame, delay: str | None = None) -> DataFrame:
     """Per list and clock hour of poll time: failed polls."""
-    distinct = _pages_by_poll_time(pages).where(
+    distinct = _pages_by_poll_time(pages, delay).where(
         F.col("list_id").isNotNull() & F.col("error").isNotNull()
     )
     return distinct.groupBy("list_id", F.window("polled_at", "1 hour").alias("w")).agg(
