@@ -272,7 +272,20 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")
     ).collect()}
     assert found[7].text == "Story 7 & more two" and found[7].n_chars == 18
-    assert [found[i].text for i in (90, 91, 92)] == ["", "", "a b"]
+    assert [found[i].text for i in (90, 91, 92)] == ["", "", "a b c"]
+
+
+def test_pages_with_nothing_but_a_menu_have_no_text(spark):
+    # Invented pages; half of them hold only the menu, a long teaser is an article element of its own.
+    menu = "<body><div class='x'><p>Home</p><p>Shop</p></div>"
+    story = "<div class='y'><p>Story {0}.</p></div><article><p>A much longer teaser for story {0}, in many words.</p></article>"
+    rows = [(i, "http://d.example/x", menu + (story.format(i) if i % 2 else "")) for i in range(20)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in site_tree.main_text(df).collect()}
+    assert found == {
+        i: f"Story {i}. A much longer teaser for story {i}, in many words." if i % 2 else "" for i in range(20)
+    }
+    assert site_tree.main_text(df.limit(0)).count() == 0
 
 
 def test_a_teaser_does_not_replace_the_page_and_small_sites_lose_their_menus(spark):

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.common import materialize
-from tideline.llm.hashing import ranges
+from tideline.llm.hashing import byte_letters, ranges
 
 #: How a byte-level BPE splits a text before merging: contractions, words, numbers, marks, spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,17 +44,6 @@ ALIGNED = (
 )
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters in which byte-level vocabularies write bytes.
-
-    Visible Latin-1 characters stand for themselves, the other bytes in order for
-    the characters from 256 on.
-    """
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def byte_tokens(path: str) -> list[bytes]:
     """The bytes of each ordinary token of a byte-level BPE file, by id."""
     with open(path, encoding="utf-8") as file:

@@ -1,4 +1,4 @@
-"""Vectorized 64-bit hashes of substrings and of words."""
+"""Vectorized 64-bit hashes of substrings and of words, and other helpers with bytes."""
 
 from __future__ import annotations
 
@@ -66,3 +66,14 @@ def word_hashes(text: str) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``starts[i]``, ``starts[i] + 1`` and so on, ``lengths[i]`` of them for each i, in a row."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
+def byte_letters() -> dict[str, int]:
+    """The letters in which byte-level vocabularies write bytes.
+
+    Visible Latin-1 characters stand for themselves, the other bytes in order for
+    the characters from 256 on.
+    """
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}

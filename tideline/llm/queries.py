@@ -11,24 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import alignment, collocations, exact, jaccard, languages, packing, passages, pieces, quality, shards, site_tree, suffixes, token_counts
+from tideline.llm import alignment, collocations, exact, jaccard, languages, packing, passages, pieces, quality, shards, site_tree, suffixes
 from tideline.llm.common import table
-from tideline.session import scratch_path
 
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens per source, language and tokenizer, from a first load of all documents."""
-    rollup = scratch_path(spark, "token-totals")
-    loaded = table(spark, root, "documents").withColumn("change", F.lit("insert"))
-    tokenizers = {"word_bpe_49k": tokenizer_file("word_bpe_49k.json")}
-    token_counts.commit(loaded, rollup, "first-load", tokenizers)
-    return token_counts.totals(spark, rollup)
-
-
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return site_tree.main_text(table(spark, root, "pages"))

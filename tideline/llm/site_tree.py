@@ -9,10 +9,9 @@ one layout and recurring contents, articles have neither.
 A page loses every branch whose node matters too little on its site. Elements
 that say themselves that they are no article text (``nav``, ``class="ad"``) go
 too, which also covers sites with too few pages to compare. An ``article`` or
-``main`` element adds to the importance of its branches. What is left around
-such elements goes only if they hold most of the text, so a teaser doesn't
-replace the page it stands on. A page of which nothing would be left keeps its
-branches.
+``main`` element adds to the importance of its branches; it doesn't decide by
+itself, so a teaser can't replace the page it stands on. A page that holds only
+what its site repeats has no text.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ MAIN = ["article", "main"]
 #: What a main element adds to the importance of the branches around and in it.
 MAIN_BONUS = 0.2
 
-NODES = "host string, page long, path string, layout long, content long"
+NODES = "host string, row long, page long, path string, layout long, content long"
 TEXTS = "page_id long, url string, text string"
 
 
@@ -62,13 +61,13 @@ class Page(HTMLParser):
     """Collects the blocks of a page and the layout and contents of its branches.
 
     A branch is a block element that isn't a single line of text. ``blocks`` has
-    (branches around it, whether in a main element, text).
+    (branches around it, text).
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, bool, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], bool, str]] = []
+        self.blocks: list[tuple[tuple[str, ...], str]] = []
         self.layouts: dict[str, int] = {}
         self.contents: dict[str, int] = {}
         self.with_main: set[str] = set()
@@ -82,7 +81,7 @@ class Page(HTMLParser):
         self.parts = []
         if text and not any(skip for _, _, skip, _ in self.open):
             around = tuple(path for tag, path, _, _ in self.open if tag not in UNCLOSED)
-            self.blocks.append((around, any(main for *_, main in self.open), text))
+            self.blocks.append((around, text))
             for path in around:
                 self.contents[path] = crc32(text.encode(), self.contents.get(path, 0))
 
@@ -134,20 +133,20 @@ def hash_of(html: str) -> int:
 def _nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for host, html in zip(batch["host"], batch["html"]):
+        for host, row, html in zip(batch["host"], batch["row"], batch["html"]):
             page, key = Page(html), hash_of(html)
-            rows += [(host, key, p, page.layouts.get(p, 0), c) for p, c in page.contents.items()]
-        yield pd.DataFrame(rows, columns=["host", "page", "path", "layout", "content"])
+            rows += [(host, row, key, p, page.layouts.get(p, 0), c) for p, c in page.contents.items()]
+        yield pd.DataFrame(rows, columns=["host", "row", "page", "path", "layout", "content"])
 
 
-def node_importance(pages: DataFrame, weight: float = 0.5) -> DataFrame:
+def node_importance(branches: DataFrame, weight: float = 0.5) -> DataFrame:
     """(host, path, pages, importance) of every branch in the hosts' style trees.
 
     Importance is the weighted mean of two entropies, each as a share of the
     largest possible: that of the branch's layouts over the pages that have it,
     and that of its contents. Copies of a page count once.
     """
-    nodes = pages.select("host", "html").mapInPandas(_nodes, NODES).distinct()
+    nodes = branches.drop("row").distinct()
     pairs = nodes.groupBy("host", "path", "layout", "content").agg(F.count(F.lit(1)).alias("n"))
 
     def entropy(of: str) -> DataFrame:
@@ -184,11 +183,7 @@ def _main_text(min_importance: float):
                         for path, value in zip(paths, importance)
                         if value + MAIN_BONUS * (path in page.with_main) < min_importance
                     }
-                blocks = [b for b in page.blocks if gone.isdisjoint(b[0])] or page.blocks
-                inside = [text for _, main, text in blocks if main]
-                every = [text for *_, text in blocks]
-                most = 2 * sum(map(len, inside)) > sum(map(len, every))
-                texts.append(" ".join(inside if most else every))
+                texts.append(" ".join(text for around, text in page.blocks if gone.isdisjoint(around)))
             yield batch[["page_id", "url"]].assign(text=texts)
 
     return extract
@@ -209,15 +204,19 @@ def main_text(pages: DataFrame, min_pages: int = 3, min_importance: float = 0.4)
         "url",
         F.coalesce(F.lower(F.regexp_extract("url", "^\\w+://([^/?#]*)", 1)), F.lit("")).alias("host"),
         F.coalesce("html", F.lit("")).alias("html"),
+        F.xxhash64("page_id", "url", "html").alias("row"),
     )
-    dropped = (
-        node_importance(rows)
-        .where((F.col("pages") >= min_pages) & (F.col("importance") < min_importance))
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("path", "importance")).alias("dropped"))
-        .select("host", F.col("dropped.path").alias("paths"), F.col("dropped.importance").alias("importance"))
+    branches = materialize(rows.select("host", "row", "html").mapInPandas(_nodes, NODES), "page-branches")
+    unimportant = (F.col("pages") >= min_pages) & (F.col("importance") < min_importance)
+    dropped = materialize(node_importance(branches).where(unimportant), "site-branches")
+    own = (
+        branches.select("host", "path", "row")
+        .join(dropped.select("host", "path", "importance"), ["host", "path"])
+        .groupBy("row")
+        .agg(F.collect_set(F.struct("path", "importance")).alias("dropped"))
+        .select("row", F.col("dropped.path").alias("paths"), F.col("dropped.importance").alias("importance"))
     )
-    found = rows.join(materialize(dropped, "site-branches"), "host", "left")
+    found = rows.join(own.hint("shuffle_hash"), "row", "left")
     texts = found.select("page_id", "url", "html", "paths", "importance").mapInPandas(
         _main_text(min_importance), TEXTS
     )

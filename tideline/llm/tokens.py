@@ -8,12 +8,16 @@ words differ only there.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 
+from tideline.llm.hashing import byte_letters
+
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Latin letters whose lower case and normal form are single letters, then ASCII marks
@@ -21,6 +25,28 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 
 
+def word_merges(path: str, suffix: str):
+    """A faster encoder of single words for a byte-level BPE that marks word ends with ``suffix``.
+
+    The mark becomes a zero byte. It joins the last letter before any other merge,
+    since the vocabulary lists such pairs first. None for other vocabularies.
+    """
+    import tiktoken
+
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    letters, ranks = byte_letters(), {}
+    for token, rank in vocabulary.items():
+        end = bool(suffix) and token.endswith(suffix)
+        text = token.removesuffix(suffix) if end else token
+        if not letters.keys() >= set(text):
+            return None
+        ranks[bytes(map(letters.get, text)) + b"\0" * end] = rank
+    if not suffix or len(ranks) != len(vocabulary):
+        return None
+    return tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+
 class WordIds(dict):
     """Maps a word to its ids, as little-endian unsigned 32-bit integers."""
 
@@ -29,24 +55,19 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenize = self.tokenizer.model.tokenize
-        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.merges = word_merges(path, self.tokenizer.model.end_of_word_suffix or "")
         self.words = words
         self.letters: dict[str, bytes] = {}
         self.marks = {"": b""}
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.bytewise = {ord(c): split(c)[0][0] for c in map(chr, range(0x61, 0x100)) if c.isalpha()}
-        self.plain = all(
-            self._letters(w) == self._encode(w) for w in ["token", "straße", "naïve", "éÿøþ"]
-        )
+        samples = ["token", "Straße", "naïve", "éÿøþ", "Unquestionably"]
+        self.plain = bool(self.merges) and all(self._letters(w.lower()) == self._encode(w) for w in samples)
 
     def _encode(self, word: str) -> bytes:
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
     def _letters(self, word: str) -> bytes:
-        pieces = self.tokenize(word.translate(self.bytewise))
-        return b"".join([self.packed[p.id] for p in pieces])
+        return array("I", self.merges.encode_ordinary(f"{word}\0")).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         found = PLAIN_WORD.fullmatch(word) if self.plain else None
@@ -69,7 +90,7 @@ class WordIds(dict):
         if len(self.letters) > self.words:
             self.letters.clear()
             self.marks = {"": b""}
-        return b"".join(map(self.__getitem__, text.split(" ")))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=4)
