@@ -40,3 +40,29 @@ def test_a_moved_post_leaves_its_old_date_and_a_second_merge_changes_nothing(spa
     assert once == [("1", "2026-03-02"), ("2", "2026-03-02")]
     assert tb.upsert_posts(spark, path, moved) == 0
     assert tb.read_post_table(spark, path).count() == 2
+
+
+def test_rejects_are_set_aside_and_no_other_row_or_date_changes(spark):
+    path, aside = scratch_path(spark, "merge-test"), scratch_path(spark, "merge-rejects")
+    first = log(
+        spark,
+        record("1", "2026-03-01T10:00:00Z", "2026-03-02 00:00:00"),
+        record("3", "2026-03-05T10:00:00Z", "2026-03-02 00:00:00"),
+        record("4", None, "2026-03-02 00:00:00"),
+    )
+    tb.merge_candidates(first).write.partitionBy("created_date").parquet(path)
+
+    def files(date: str) -> set[str]:
+        rows = spark.read.parquet(path).where(f"created_date <=> date'{date}'")
+        return {r[0] for r in rows.select("_metadata.file_name").distinct().collect()}
+
+    untouched = files("2026-03-05")
+    broken = ("topic", "k", '{"id": "5", "text', "2026-03-03 00:00:00")
+    later = [record(i, "2026-03-02T10:00:00Z", "2026-03-03 00:00:00") for i in ("1", "4")]
+    assert tb.upsert_posts(spark, path, log(spark, broken, *later), aside) == 2
+    rows = spark.read.parquet(path)
+    assert {r["id"]: str(r["created_date"]) for r in rows.collect()} == {
+        "1": "2026-03-02", "3": "2026-03-05", "4": "2026-03-02",
+    }
+    assert rows.count() == 3 and files("2026-03-05") == untouched
+    assert [r["payload"] for r in spark.read.parquet(aside).collect()] == [broken[2]]

@@ -134,12 +134,16 @@ def post_table_rebuild(
     return tb.read_post_table(spark, path)
 
 
-def post_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored post table after merging the log into a copy of it; the given table stays as it is."""
+def post_table_upsert(spark: SparkSession, root: str, reject_path: str | None = None) -> DataFrame:
+    """The stored post table after merging the log into a copy of it; the given table stays as it is.
+
+    Log records that don't decode are set aside in ``reject_path``.
+    """
     use_utc(spark)
     path = scratch_path(spark, "post-table-upsert")
     tables.stored_posts(spark, root).select(*tb.TABLE_COLUMNS).write.partitionBy(
         "created_date"
     ).parquet(path)
-    tb.upsert_posts(spark, path, tables.log_records(spark, root))
+    reject_path = reject_path or scratch_path(spark, "upsert-rejects")
+    tb.upsert_posts(spark, path, tables.log_records(spark, root), reject_path)
     return tb.read_post_table(spark, path)

@@ -7,13 +7,15 @@ date partitions that a merge touches.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tideline.session import checkpoint_root
 from tideline.functions.posts import post_struct_of_columns, wire_json
-from tideline.operators.log import decoded_with_value, latest_decoded, with_created_date
+from tideline.operators.log import decoded_with_value, latest_decoded, log_decode, with_created_date
 from tideline.schemas import POST_FIELDS, STORED_POST
 
 TABLE_COLUMNS = [*POST_FIELDS, "created_date", "delivered_at"]
@@ -56,13 +58,8 @@ def post_table_sink(
 
 
 def read_post_table(spark: SparkSession, path: str) -> DataFrame:
-    """The post table with its fixed schema (created_date comes from the folder names).
-
-    A date that a merge left without posts holds one row without an id, which
-    is no post.
-    """
-    rows = spark.read.schema(STORED_POST).parquet(path).select(*TABLE_COLUMNS)
-    return rows.where(F.col("id").isNotNull())
+    """The post table with its fixed schema (created_date comes from the folder names)."""
+    return spark.read.schema(STORED_POST).parquet(path).select(*TABLE_COLUMNS)
 
 
 def merge_candidates(records: DataFrame) -> DataFrame:
@@ -71,59 +68,52 @@ def merge_candidates(records: DataFrame) -> DataFrame:
     return with_created_date(latest).select(*TABLE_COLUMNS)
 
 
-def merged_posts(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The post table after merging candidates, with ``_changed`` marking replaced or new rows.
-
-    A candidate wins when the id is new or its delivered_at is greater than the
-    stored row's; on a tie the stored row stays.
-    """
-    s = stored.select(F.struct(*TABLE_COLUMNS).alias("s"), F.col("id").alias("_id"))
-    c = candidates.select(F.struct(*TABLE_COLUMNS).alias("c"), F.col("id").alias("_id"))
-    j = s.join(c, "_id", "full_outer")
-    take_c = F.col("c").isNotNull() & (
-        F.col("s").isNull() | (F.col("c.delivered_at") > F.col("s.delivered_at"))
-    )
-    row = F.when(take_c, F.col("c")).otherwise(F.col("s"))
-    return j.select(
-        row.alias("_row"), take_c.alias("_changed"), F.col("s.created_date").alias("_old_date")
-    ).select("_row.*", "_changed", "_old_date")
+def _partition(path: str, date: dt.date | None) -> str:
+    return f"{path}/created_date={date or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def upsert_posts(spark: SparkSession, path: str, records: DataFrame) -> int:
+def upsert_posts(spark: SparkSession, path: str, records: DataFrame, reject_path: str | None = None) -> int:
     """Merge the latest logged version of each post into the post table at ``path``, in place.
 
-    Only date partitions holding a new or replaced row, or the old row of a
-    replaced one, are rewritten (dynamic partition overwrite). The merge is
-    materialized with a reliable checkpoint first, so the rewrite does not
-    read the files it replaces. Returns the number of rows inserted or replaced;
-    a rerun with the same log returns 0 and changes nothing.
+    A logged version wins if the post is new or its delivery is later than the
+    stored one. First only ids, dates and delivery times are read, to find the
+    dates that gain or lose a post; only these partitions are then read, merged
+    and overwritten. The merge is checkpointed before, so the rewrite does not
+    read the files it replaces. Records that don't decode are appended to
+    ``reject_path``. Returns the number of rows inserted or replaced; a rerun with
+    the same log returns 0 and leaves the table as it is.
     """
     checkpoint_root(spark)
-    stored = read_post_table(spark, path)
-    merged = merged_posts(stored, merge_candidates(records)).checkpoint(eager=True)
-    changed = merged.where(F.col("_changed"))
+    if reject_path:
+        log_decode(records)[1].write.mode("append").parquet(reject_path)
+    logged = merge_candidates(records)
+    held = read_post_table(spark, path).select(
+        "id", F.col("created_date").alias("old_date"), F.col("delivered_at").alias("old_time"), F.lit(True).alias("held")
+    )
+    newer = F.col("held").isNull() | (F.col("delivered_at") > F.col("old_time"))
+    changed = logged.join(held, "id", "left").where(newer).checkpoint(eager=True)
     n_changed = changed.count()
     if n_changed == 0:
         return 0
-    dates = changed.select(F.col("created_date").alias("d")).union(
-        changed.select(F.col("_old_date").alias("d"))
-    ).distinct()
-    touched = merged.join(
-        dates, merged["created_date"].eqNullSafe(dates["d"]), "left_semi"
-    ).select(*TABLE_COLUMNS)
-    left = touched.select(F.col("created_date").alias("_left"))
-    blank = {c: F.lit(None).cast(touched.schema[c].dataType) for c in TABLE_COLUMNS}
-    emptied = dates.join(left, dates["d"].eqNullSafe(left["_left"]), "left_anti").select(
-        *[v.alias(c) for c, v in (blank | {"created_date": F.col("d")}).items()]
-    )
+    moved = F.when(F.col("held"), F.array("created_date", "old_date")).otherwise(F.array("created_date"))
+    # At most one row per calendar day.
+    dates = {r["date"] for r in changed.select(F.explode(moved).alias("date")).distinct().collect()}
+    known = [d for d in dates if d]
+    touched = F.col("created_date").isin(known) if known else F.lit(False)
+    if None in dates:
+        touched = touched | F.col("created_date").isNull()
+    kept = read_post_table(spark, path).where(touched).join(changed.select("id"), "id", "left_anti")
+    merged = kept.select(*TABLE_COLUMNS).unionByName(changed.select(*TABLE_COLUMNS)).checkpoint(eager=True)
     (
-        touched.unionByName(emptied)
-        .write.mode("overwrite")
+        merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy("created_date")
         .parquet(path)
     )
+    left = {r["created_date"] for r in merged.select("created_date").distinct().collect()}
+    for date in dates - left:
+        merged.limit(0).drop("created_date").write.mode("overwrite").parquet(_partition(path, date))
     return n_changed
 
 
