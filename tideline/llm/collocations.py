@@ -30,7 +30,7 @@ from tideline.llm.common import materialize
 from tideline.llm.hashing import mix, ranges
 
 #: Bytes of text handled at once, and counts held by a task before it passes them on.
-CHUNK, HELD = 1 << 22, 1 << 21
+CHUNK, HELD = 1 << 20, 1 << 20
 #: The table of known codes has two to this power bits.
 BITS = 26
 #: Characters that end a piece, and those that only part words.
