@@ -7,9 +7,9 @@ every machine and rerun; another seed gives another one. Any segmentation
 decodes to the text it came from.
 
 Merges never cross the space before a word, so words are encoded one by one and
-looked up when they occur again. With dropout, every word has many cuts, each
-with skips of its own, and the document and the word's place in it choose one
-for each occurrence.
+looked up when they occur again. With dropout there are many patterns of skipped
+turns, and the document and the word's place in it choose one for each
+occurrence. Most patterns skip nothing in a short word, so few of its cuts differ.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain, repeat
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -36,8 +38,10 @@ _MIXED = re.compile("[^\\W\\d_][.,!?]")
 PRIME = 2**61 - 1
 #: Cuts of each word that dropout chooses from.
 CUTS = 64
-#: Words of up to so many characters use the simpler agenda.
-SHORT = 40
+#: Turns of the agenda for which cuts of a word are compared before computing one.
+TURNS = 64
+#: Words of up to so many characters use the simpler agenda; they never take more turns than that.
+SHORT = 20
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 ENCODED = "doc_id long, variant int, n_tokens int, ids array<int>, lossless boolean"
@@ -93,32 +97,42 @@ class Pieces:
         self.limit = round(dropout * PRIME)
         self.seed = seed
         self.words = words
-        self.known = [_Known(self._ids, cut) for cut in range(CUTS if self.limit else 1)]
-
-    def _key(self, word: str, cut: int) -> tuple[int, int, int]:
-        """Factors of the hash that decides which merges this cut of the word skips."""
-        if not self.limit:
-            return 0, 0, 0
-        drawn = blake2b(f"{self.seed} {cut} {word}".encode(), digest_size=24).digest()
-        return tuple(int.from_bytes(drawn[i : i + 8], "little") for i in (0, 8, 16))
-
-    def split(self, word: str, cut: int = 0) -> list[str]:
-        """The word's symbols after all merges that are possible and not skipped."""
+        self.patterns = [self._pattern(cut) for cut in range(CUTS if self.limit else 1)]
+        self.skips = [{t + 1 for t in range(TURNS) if p[2] >> t & 1} for p in self.patterns]
+        self.known = [_Known(self._ids, cut) for cut in range(len(self.patterns))]
+        #: By word: turns looked at, turns skipped among them, and the ids that gave.
+        self.found: dict[str, tuple[tuple[int, int, bytes], ...]] = {}
+
+    def _pattern(self, cut: int) -> tuple[int, int, int]:
+        """Factors of the hash that decides which turns of the agenda this cut skips.
+
+        Third comes what it decides for the first turns, a bit for each.
+        """
+        drawn = blake2b(f"{self.seed} {cut}".encode(), digest_size=16).digest()
+        a, b = int.from_bytes(drawn[:8], "little"), int.from_bytes(drawn[8:], "little")
+        return a, b, sum(1 << t for t in range(TURNS) if (t * a + b) % PRIME < self.limit)
+
+    def split(self, word: str, cut: int = 0) -> tuple[list[str], int]:
+        """The word's symbols after all merges that are possible and not skipped.
+
+        Second comes the number of turns: merges made or skipped.
+        """
         n = len(word)
         if n <= SHORT:
             return self._split_short(word, cut)
-        (a, b, c), order, end = self._key(word, cut), self.order, [*range(1, n + 1)]
-        before = [*range(-1, n - 1)]
+        (a, b, _), order, end = self.patterns[cut], self.order, [*range(1, n + 1)]
+        before, turn = [*range(-1, n - 1)], 0
         agenda = [
             (order[pair], i, i + 2) for i in range(n - 1) if (pair := word[i : i + 2]) in order
         ]
         heapq.heapify(agenda)
         while agenda:
-            merge, left, stop = heapq.heappop(agenda)
+            _, left, stop = heapq.heappop(agenda)
             right = end[left]
             if not right or right >= n or end[right] != stop:
                 continue
-            if self.limit and (merge * a + left * b + c) % PRIME < self.limit:
+            turn += 1
+            if ((turn - 1) * a + b) % PRIME < self.limit:
                 continue
             end[left], end[right] = stop, 0
             if stop < n:
@@ -131,43 +145,52 @@ class Pieces:
         while at < n:
             out.append(word[at : end[at]])
             at = end[at]
-        return out
+        return out, turn
 
-    def _split_short(self, word: str, cut: int) -> list[str]:
+    def _split_short(self, word: str, cut: int) -> tuple[list[str], int]:
         """The same, with the agenda as a plain list that is searched at every step."""
-        order, never, (a, b, c) = self.order, self.never, self._key(word, cut)
-        symbols, starts = [*word], [*range(len(word))]
-        agenda = [order.get(x + y, never) for x, y in zip(word, word[1:])]
+        rank, never, skips = self.order.get, self.never, self.skips[cut]
+        symbols, turn = [*word], 0
+        agenda = [*map(rank, map(add, word, word[1:]), repeat(never))]
         while agenda and (best := min(agenda)) < never:
             i = agenda.index(best)
-            if self.limit and (best * a + starts[i] * b + c) % PRIME < self.limit:
+            turn += 1
+            if turn in skips:
                 agenda[i] = never
                 continue
-            symbols[i] += symbols.pop(i + 1)
-            del agenda[i], starts[i + 1]
+            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
             if i:
-                agenda[i - 1] = order.get(symbols[i - 1] + symbols[i], never)
+                agenda[i - 1] = rank(symbols[i - 1] + joined, never)
             if i < len(agenda):
-                agenda[i] = order.get(symbols[i] + symbols[i + 1], never)
-        return symbols
+                agenda[i] = rank(joined + symbols[i + 1], never)
+        return symbols, turn
 
     def _ids(self, word: str, cut: int) -> bytes:
-        if self.marks_apart and (found := _MARKED.fullmatch(word)):
-            return b"".join([self.known[cut][part] for part in found.groups()])
-        out = []
-        for symbol in self.split(word, cut):
-            if symbol in self.ids:
-                out.append(self.ids[symbol])
-            else:
-                out.extend(self.bytes[b] for b in symbol.encode())
-        return b"".join(out)
+        """The ids of one cut; cuts that skip the same turns of a word share them."""
+        skipped, found = self.patterns[cut][2], self.found.get(word, ())
+        for turns, skips, ids in found:
+            if skipped & turns == skips:
+                return ids
+        if self.marks_apart and word[-1] in ".,!?" and (parts := _MARKED.fullmatch(word)):
+            return b"".join([self.known[cut][part] for part in parts.groups()])
+        symbols, turn = self.split(word, cut)
+        try:
+            ids = b"".join([self.ids[symbol] for symbol in symbols])
+        except KeyError:
+            spelled = [[self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.encode()] for s in symbols]
+            ids = b"".join(chain.from_iterable(spelled))
+        if self.limit and turn <= TURNS:
+            turns = (1 << turn) - 1
+            self.found[word] = (*found, (turns, skipped & turns, ids))
+        return ids
 
     def encode(self, text: str, key: int = 0) -> np.ndarray:
         """The text's ids; with dropout, ``key`` and a word's place choose its cut."""
         if not text:
             return np.empty(0, "<i4")
         if sum(map(len, self.known)) > self.words:
-            for known in self.known:
+            for known in [*self.known, self.found]:
                 known.clear()
         words = _WORD.findall(" " + text)
         if self.limit:
