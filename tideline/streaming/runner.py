@@ -62,6 +62,14 @@ def start_file_sink(
     return writer.start()
 
 
+def write_changes(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch to a changelog, in place of what an earlier try of it wrote.
+
+    A batch without rows leaves an empty file, so that the changelog can be read.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+
+
 def start_changelog(
     df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -94,17 +102,22 @@ def start_changelog(
 def read_changelog(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | str,
     keys: Sequence[str],
     values: Sequence[str],
+    before: int | None = None,
 ) -> DataFrame:
     """The latest value of each key in a changelog: the row of its greatest batch.
 
+    ``before`` leaves out the batch of that number and later ones.
+
     ``schema`` is the schema of the rows written; an empty changelog reads as
     no rows.
     """
-    full = StructType(list(schema.fields)).add("_batch", "long")
-    log = spark.read.schema(full).parquet(path)
+    fields = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    log = spark.read.schema(StructType(list(fields.fields)).add("_batch", "long")).parquet(path)
+    if before is not None:
+        log = log.where(F.col("_batch") < before)
     latest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col("_batch"), *[F.col(v) for v in values])).alias("_l")
     )

@@ -42,3 +42,28 @@ SELECT author_id, landed_at, polled_at, list_id, screen_name FROM (
          row_number() OVER (PARTITION BY user_id ORDER BY landed_at, fetch_id, pos) AS rn
   FROM vd WHERE has_user AND user_id <> '')
 WHERE rn = 1"""
+
+RECEIPT_MATCH_STREAM_SQL = """
+WITH due AS (SELECT topic, "partition", "offset", min(polled_at) AS polled_at FROM publish_receipts
+             WHERE topic IS NOT NULL AND "partition" IS NOT NULL AND "offset" IS NOT NULL
+               AND polled_at IS NOT NULL GROUP BY ALL)
+SELECT d.topic, d."partition", d."offset", d.polled_at, min(l.timestamp) AS logged_at
+FROM due d LEFT JOIN log_records l
+  ON l.topic = d.topic AND l."partition" = d."partition" AND l."offset" = d."offset"
+WHERE d.polled_at + INTERVAL 5 MINUTE < (SELECT max(timestamp) FROM log_records)
+GROUP BY ALL
+HAVING min(l.timestamp) IS NULL OR min(l.timestamp) > d.polled_at + INTERVAL 5 MINUTE"""
+
+QUIET_LIST_ALERTS_STREAM_SQL = """
+WITH span AS (SELECT min(landed_at) AS opened, max(landed_at) AS newest FROM timeline_pages),
+lists AS (SELECT list_id, greatest(added_at, opened) AS start, newest,
+                 to_seconds(2 * poll_interval_s) AS allowed FROM followed_lists, span WHERE active),
+signs AS (SELECT list_id, start AS quiet_since FROM lists
+          UNION
+          SELECT l.list_id, p.landed_at FROM lists l JOIN timeline_pages p
+            ON p.list_id = l.list_id AND p.landed_at >= l.start)
+SELECT s.list_id, s.quiet_since, s.quiet_since + l.allowed AS alert_at
+FROM signs s JOIN lists l ON l.list_id = s.list_id
+WHERE l.newest > s.quiet_since + l.allowed AND NOT EXISTS (
+  SELECT 1 FROM timeline_pages p WHERE p.list_id = s.list_id
+    AND p.landed_at > s.quiet_since AND p.landed_at <= s.quiet_since + l.allowed)"""
