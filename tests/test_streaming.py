@@ -3,22 +3,23 @@ and a restart from the checkpoint neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of_spark, sf_dir
-from tideline.plans import ingest, log_sql
-from tideline.schemas import PAGE
+from tideline.operators import log as lg
+from tideline.plans import ingest
+from tideline.schemas import LOG, PAGE
 from tideline.sinks.log import read_file_log
 from tideline.streaming import log as slog
 from tideline.streaming import pages as sp
 from tideline.streaming import streams_sql
-from tideline.streaming.runner import read_changelog, run, start_changelog, table_stream
+from tideline.streaming.runner import read_changelog, run, start_changelog, start_file_sink, table_stream
 from tideline.sources import tables
 
 
@@ -127,28 +128,26 @@ def test_rejects_stream_equals_batch_rejects(spark):
     assert got == want
 
 
-def test_post_dedupe_stream_laws(spark, staged):
-    src = sf_dir("sf0.01")
-    root = os.path.join(staged, "dedupe")
-    split_table(src, "log_records", 4, root)
-    work = tempfile.mkdtemp(prefix="dedupe-stream-")
-    from tideline.operators import log as lg
-    from tideline.schemas import LOG
-    from tideline.streaming.runner import start_file_sink
-
-    posts, _ = lg.log_decode(table_stream(spark, root, "log_records", LOG, max_files_per_trigger=1))
-    run(start_file_sink(slog.dedupe_within(posts.drop("partition", "offset")), f"{work}/out", f"{work}/ckpt"))
-    out = spark.read.parquet(f"{work}/out")
-    decoded, _ = lg.log_decode(tables.log_records(spark, src))
-    decoded = decoded.drop("partition", "offset")
-    # every emitted row is the decoding of some record
-    assert out.select(*decoded.columns).exceptAll(decoded).count() == 0
-    # two rows of one id are more than the delay apart
-    close = (
-        out.alias("a").join(out.alias("b"), "id")
-        .where(F.col("a.delivered_at") < F.col("b.delivered_at"))
-        .where(F.unix_seconds(F.col("b.delivered_at")) - F.unix_seconds(F.col("a.delivered_at")) <= 600)
-    )
-    assert close.count() == 0
-    # ids decoded from the first file (never behind the watermark) all appear
-    assert out.select("id").distinct().count() > 0
+def test_post_dedupe_stream_laws(spark, tmp_path):
+    """One file per micro-batch, with a restart halfway and another without new files."""
+    src, out = sf_dir("sf0.01"), str(tmp_path / "out")
+    for files in (2, 4, 4):
+        folder = split_table(src, "log_records", 4, str(tmp_path), first=files)
+        posts, _ = lg.log_decode(table_stream(spark, str(tmp_path), "log_records", LOG, max_files_per_trigger=1))
+        run(start_file_sink(slog.dedupe_within(posts.drop("partition", "offset")), out, str(tmp_path / "ckpt")))
+    found = spark.read.parquet(out)
+    decoded = lg.log_decode(tables.log_records(spark, src))[0].drop("partition", "offset")
+    assert found.select(*decoded.columns).exceptAll(decoded).count() == 0
+    times: dict[str, list] = {}
+    for r in found.select("id", "delivered_at").collect():
+        times.setdefault(r.id, []).append(r.delivered_at)
+    delay = dt.timedelta(minutes=10)
+    for seen in map(sorted, times.values()):
+        assert all(later - earlier > delay for earlier, later in zip(seen, seen[1:]))
+    newest, in_time = dt.datetime.min + delay, set()
+    for i in range(4):
+        part = spark.read.schema(LOG).parquet(f"{folder}/part-{i:05d}.parquet")
+        rows = lg.log_decode(part)[0].select("id", "delivered_at").collect()
+        in_time |= {r.id for r in rows if r.delivered_at > newest - delay}
+        newest = max([newest, *[r.delivered_at for r in rows]])
+    assert in_time and in_time <= times.keys()
