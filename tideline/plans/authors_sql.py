@@ -45,6 +45,10 @@ AUTHOR_DAILY_ACTIVITY_SQL = f"""WITH {_LATEST_CTE}
 SELECT user_id AS author_id, CAST(createdAt AS DATE) AS day, count(*) AS posts
 FROM lv WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY 1, 2"""
 
+DISTINCT_AUTHORS_DAILY_SQL = f"""WITH {DELIVERIES_CTE}
+SELECT CAST(createdAt AS DATE) AS day, count(DISTINCT user_id) AS authors
+FROM vd WHERE user_id IS NOT NULL AND user_id <> '' GROUP BY 1"""
+
 AUTHOR_POSTING_SESSIONS_SQL = f"""WITH {_LATEST_CTE},
 p AS (SELECT user_id AS author_id, createdAt, id_num FROM lv WHERE user_id IS NOT NULL AND user_id <> ''),
 g AS (SELECT *, CASE WHEN lag(createdAt) OVER w IS NULL

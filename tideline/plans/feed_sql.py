@@ -141,6 +141,9 @@ SELECT list_id, max(n) AS posts, min(delay) AS min_s,
        max(delay) AS max_s
 FROM r GROUP BY list_id"""
 
+FIRST_DELIVERY_DELAYS_SQL = f"""WITH {_DELAYS_CTE}
+SELECT list_id, list(delay ORDER BY delay) AS delays FROM dl GROUP BY list_id"""
+
 POST_FIRST_LAST_SEEN_SQL = f"""WITH {DELIVERIES_CTE}
 SELECT id, min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at,
        count(*) AS deliveries, list_sort(list_distinct(list(list_id))) AS lists
