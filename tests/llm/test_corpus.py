@@ -149,6 +149,52 @@ def test_passages_are_found_whatever_else_shares_their_sentences(spark, monkeypa
     assert found == {*pairs, *((b, a) for a, b in pairs)}
 
 
+def nearly_repeats(a: str, b: str, n_words: int = 50, threshold: float = 0.8) -> bool:
+    """Whether any passage of ``n_words`` words in one text nearly repeats one in the other."""
+    passages_of = []
+    for text in (a, b):
+        words = text.split(" ")
+        grams = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        passages_of.append([{*grams[i : i + n_words - 4]} for i in range(len(words) - n_words + 1)])
+    return any(
+        len(x & y) >= threshold * len(x | y) for x in passages_of[0] for y in passages_of[1]
+    )
+
+
+def test_edited_passages_are_found_as_by_comparing_all(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(80):
+        passage = prose(rng, rng.randint(50, 90)).split(" ")
+        edited = list(passage)
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(edited))
+            edited[at : at + 1] = rng.choice([[], ["new"], ["two", "words"]])
+        for words in (passage, edited):
+            texts.append(f"{prose(rng, rng.randint(0, 30))} {' '.join(words)} {prose(rng, rng.randint(0, 30))}")
+    expected = {(i, i + 1) for i in range(0, len(texts), 2) if nearly_repeats(texts[i], texts[i + 1])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in passages.similar_passages(docs).collect()}
+    found = {pair for pair in found if pair[0] < pair[1]}
+    assert len(expected) > 50 and len(found & expected) >= 0.9 * len(expected)
+    assert all(j == i + 1 and i % 2 == 0 for i, j in found)
+
+
+def test_signatures_are_those_of_all_passages():
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(0, 2**62, (2, 300), "u8")
+    sides = []
+    for values in (a, b):
+        place, left, _ = passages.compact_windows(values, np.array([0]), np.array([300]), 10)
+        first = np.maximum(left, place - 9)
+        order = np.argsort(first)
+        sides.append((first[order], place[order]))
+    expected = {
+        (i + int(np.argmin(a[i : i + 10])), i + int(np.argmin(b[i : i + 10]))) for i in range(291)
+    }
+    assert {*zip(*(x.tolist() for x in passages.joined_windows(*sides)))} == expected
+
+
 def test_windows_are_those_of_the_cartesian_tree():
     rng = np.random.default_rng(2)
     for n in (1, 7, 100, 300):
