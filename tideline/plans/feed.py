@@ -399,26 +399,13 @@ def list_sets(d: DataFrame) -> DataFrame:
 def list_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of lists that delivered a common valid post, with the number shared."""
     sets = list_sets(pg.deliveries(_pages(spark, root)))
-    n = F.size("lists")
-    pairs = sets.select(
-        "posts",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), n - 1),
-                    lambda i: F.transform(
-                        F.sequence(i + 1, n),
-                        lambda j: F.struct(
-                            F.element_at("lists", i).alias("a"), F.element_at("lists", j).alias("b")
-                        ),
-                    ),
-                )
-            )
-        ).alias("pair"),
-    )
-    return pairs.groupBy(
-        F.col("pair.a").alias("list_a"), F.col("pair.b").alias("list_b")
-    ).agg(F.sum("posts").cast("bigint").alias("shared_posts"))
+    # One list at a time, so that no row holds all pairs of a set.
+    first = sets.select("posts", "lists", F.posexplode("lists").alias("i", "list_a"))
+    later = F.slice("lists", F.col("i") + 2, F.size("lists"))
+    pairs = first.select("posts", "list_a", F.explode(later).alias("list_b"))
+    return pairs.groupBy("list_a", "list_b").agg(
+        F.sum("posts").cast("bigint").alias("shared_posts")
+    )
 
 
 def retweet_share_per_list(spark: SparkSession, root: str) -> DataFrame:
