@@ -151,3 +151,31 @@ def test_post_dedupe_stream_laws(spark, tmp_path):
         in_time |= {r.id for r in rows if r.delivered_at > newest - delay}
         newest = max([newest, *[r.delivered_at for r in rows]])
     assert in_time and in_time <= times.keys()
+
+
+def test_log_to_post_table_stream_restarts(spark, tmp_path):
+    """The log lands in two halves; a third run finds nothing new."""
+    src, table = sf_dir("sf0.01"), tmp_path / "table"
+    counts = []
+    for files in (2, 4, 4):
+        split_table(src, "log_records", 4, str(tmp_path), first=files)
+        found = slog.log_to_post_table_stream(
+            spark, str(tmp_path), path=str(table), reject_path=str(tmp_path / "rejects"),
+            checkpoint=str(tmp_path / "ckpt"),
+        )
+        counts.append(found.count())
+    assert 0 < counts[0] < counts[1] == counts[2]
+    posts, rejects = lg.log_decode(tables.log_records(spark, src))
+    decoded = lg.with_created_date(posts)
+    assert found.exceptAll(decoded.select(*found.columns)).count() == 0
+    written = spark.read.parquet(str(tmp_path / "rejects")).select("partition", "offset").collect()
+    assert sorted(written) == sorted(rejects.select("partition", "offset").collect())
+    times: dict[str, list] = {}
+    for r in found.select("id", "delivered_at").collect():
+        times.setdefault(r.id, []).append(r.delivered_at)
+    for seen in map(sorted, times.values()):
+        assert all(b - a > dt.timedelta(minutes=10) for a, b in zip(seen, seen[1:]))
+    first = spark.read.schema(LOG).parquet(f"{tmp_path}/log_records.parquet/part-00000.parquet")
+    assert {r.id for r in lg.log_decode(first)[0].select("id").collect()} <= times.keys()
+    dates = {str(r.created_date) for r in found.select("created_date").distinct().collect()}
+    assert {p.name for p in table.glob("created_date=*")} == {f"created_date={d}" for d in dates}
