@@ -77,6 +77,20 @@ def test_chunks_do_not_change_phrases(monkeypatch):
     assert whole == parts
 
 
+def test_phrases_are_found_in_either_part_of_the_texts(spark):
+    """Made-up texts with phrases that the first part has and others that it lacks."""
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices("abcdefghijklmnop", k=3)) for _ in range(400)]
+    rows = [(". ".join(rng.sample(lines, 100)), "xx") for _ in range(320)]
+    texts = spark.createDataFrame(rows, "text string, lang string").repartition(16)
+    counts = collocations.frequent_phrases(texts, 10, 1000)
+    phrases = counts.where("size > 1").select("code", "size", "n")
+    cuts = collocations.phrase_cuts(texts, phrases)
+    assert {r.code for r in cuts.collect()} == {r.code for r in phrases.collect()}
+    best = collocations.mine_collocations(texts, top=5)
+    assert {tuple(r) for r in best.collect()} == plain(rows, top=5)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "text string, lang string")
     assert collocations.mine_collocations(docs).collect() == []
