@@ -149,6 +149,20 @@ def test_passages_are_found_whatever_else_shares_their_sentences(spark, monkeypa
     assert found == {*pairs, *((b, a) for a, b in pairs)}
 
 
+@pytest.mark.parametrize("few", [passages.FEW, 0])
+def test_all_edited_versions_of_a_passage_are_linked(spark, monkeypatch, few):
+    monkeypatch.setattr(passages, "FEW", few)
+    rng = random.Random(12)
+    passage, texts = prose(rng, 60).split(" "), []
+    for version in range(5):
+        words = [*passage[:25], f"new{version}", *passage[26:]]
+        texts.append(f"{prose(rng, 60)} {' '.join(words)} {prose(rng, 60)}")
+    assert all(nearly_repeats(texts[i], texts[j]) for i in range(5) for j in range(i))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.other_id) for r in passages.similar_passages(docs).collect()}
+    assert found == {(i, j) for i in range(5) for j in range(5) if i != j}
+
+
 def nearly_repeats(a: str, b: str, n_words: int = 50, threshold: float = 0.8) -> bool:
     """Whether any passage of ``n_words`` words in one text nearly repeats one in the other."""
     passages_of = []
