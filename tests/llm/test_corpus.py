@@ -194,6 +194,42 @@ def test_edited_passages_are_found_as_by_comparing_all(spark):
     assert all(j == i + 1 and i % 2 == 0 for i, j in found)
 
 
+def test_repeated_passages_connect_documents(spark):
+    rng = random.Random(31)
+    passage, texts = prose(rng, 60).split(" "), []
+    for version in range(40):
+        words = [*passage[: 5 + version], f"new{version}", *passage[6 + version :]]
+        texts.append(f"{prose(rng, 60)} {' '.join(words)} {prose(rng, 60)}")
+    # Made up: texts that say the same few words over and over, as spam does.
+    texts += [" ".join(w for w in ("buy", "now", "best", "price") for _ in range(25 + i % 3)) for i in range(20)]
+    texts += [prose(rng, 90), prose(rng, 8), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.passage_classes(docs).collect()}
+    assert [found[i].class_id for i in range(len(texts))] == [0] * 40 + [40] * 20 + [60, 61, 62]
+    assert all(r.passages for i, r in found.items() if i < 40)
+    assert all(50 <= p.first_word <= 90 for i in range(40) for p in found[i].passages)
+    assert not any(found[i].passages for i in (60, 61, 62))
+
+
+def test_connected_passages_are_not_compared_again():
+    rng = np.random.default_rng(6)
+    around = np.tile(rng.integers(1, 2**32, 91, "u8").astype("<u4"), (300, 1))
+    for row in range(300):
+        around[row, 20:25] = around[row, 70:75] = rng.integers(1, 2**32, 5, "u8")
+    rows, no = np.arange(300), np.zeros(300, bool)
+    args = (np.zeros(300, "i8"), no, no, rows, around, 46, 0.8)
+    assert len(passages.edited_passages(*args)[0]) == 300 * 299 // 2
+    a, b = passages.edited_passages(*args, rows)
+    assert len(a) <= passages.PAIRS and not jaccard.forest(rows, a, b).any()
+
+
+def test_periodic_text_keeps_the_ends_of_its_places():
+    place = np.array([*range(10, 60), 90, *range(5, 8)])
+    doc = np.array([0] * 51 + [1] * 3)
+    kept = passages.ends_of_rows(place, np.ones(54, "u8"), doc, 8)
+    assert place[kept].tolist() == [10, 11, 58, 59, 90, 5, 6, 7]
+
+
 def test_signatures_are_those_of_all_passages():
     rng = np.random.default_rng(4)
     a, b = rng.integers(0, 2**62, (2, 300), "u8")
@@ -366,7 +402,7 @@ def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     for result in (
         exact.exact_duplicates(none), suffixes.without_repeats(none), jaccard.similar_documents(none),
-        passages.similar_passages(none), packing.pack(none, WORDS), quality.clean_lines(none),
+        passages.similar_passages(none), passages.passage_classes(none), packing.pack(none, WORDS), quality.clean_lines(none),
         shards.proportional_shards(none, 4, F.col("source")), pieces.encode_documents(none, PIECES),
     ):
         assert result.count() == 0
