@@ -338,6 +338,15 @@ def test_merge_dropout_cuts_a_word_anew_wherever_it_occurs(spark):
         assert len(cuts) > 10
 
 
+def test_words_take_their_turns_together_as_each_would_alone(monkeypatch):
+    model = pieces.Pieces(PIECES, dropout=0.3)
+    words = re.sub("[.]", "", prose(random.Random(8), 2000)).split(" ") + ["understanding" * 7] * 100
+    cuts = pieces._cuts(5, len(words)).tolist()
+    alone = [symbol for word, cut in zip(words, cuts) for symbol in model.split(" " + word, cut)]
+    monkeypatch.setattr(model, "split", None)
+    assert [model.spelled[i].decode() for i in model.encode(" ".join(words), 5)] == alone
+
+
 def test_token_totals_follow_changes_once(spark):
     rollup = scratch_path(spark, "rollup-test")
     schema = "text string, source string, lang string, change string"
