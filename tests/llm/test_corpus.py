@@ -223,6 +223,23 @@ def test_connected_passages_are_not_compared_again():
     assert len(a) <= passages.PAIRS and not jaccard.forest(rows, a, b).any()
 
 
+def test_links_of_a_large_class_grow_with_its_rows():
+    rng = np.random.default_rng(6)
+    n = 600
+    around = np.tile(rng.integers(1, 2**32, 91, "u8").astype("<u4"), (n, 1))
+    for row in range(n):
+        at = row % 40
+        around[row, at : at + 5] = rng.integers(1, 2**32, 5, "u8")
+        around[row, 86 - row % 7 :] = rng.integers(1, 2**32, 5 + row % 7, "u8")
+    rows, group, side = np.arange(n), np.zeros(n, "i8"), np.arange(n) % 2 == 1
+    every = passages.copied_passages(group, around, 46)
+    for across, most in ((~side | side, 20), (side & ~side, 4 * n)):
+        a, b, root = passages.connecting_copies(group, side & across, across, rows, around, 46)
+        assert len(a) <= most and (root == jaccard.forest(rows, *every)).all()
+        within = side[a] == side[b]
+        assert not (across[a] & within).any()
+
+
 def test_periodic_text_keeps_the_ends_of_its_places():
     place = np.array([*range(10, 60), 90, *range(5, 8)])
     doc = np.array([0] * 51 + [1] * 3)
