@@ -65,8 +65,10 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occur elsewhere, and drop documents with nothing left."""
-    cut = without_repeats(docs, REPEAT_BYTES, carry=_others(docs)).where("n_removed = 0 or text rlike '\\\\S'")
-    return _with_text(cut, "text", docs.columns)
+    cut = without_repeats(docs, REPEAT_BYTES, carry=_others(docs))
+    # As rows of a generator the texts are final: the filter doesn't cut them again in a second Python worker.
+    final = cut.select(F.inline(F.array(F.struct("*"))))
+    return _with_text(final.where("n_removed = 0 or text rlike '\\\\S'"), "text", docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

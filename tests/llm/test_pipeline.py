@@ -55,6 +55,13 @@ def test_passages_of_fifty_words_are_cut(spark):
         assert kept[i].n_chars == len(kept[i].text)
 
 
+def test_texts_are_cut_once(spark, capsys):
+    """Each further Python step in a task takes another worker, with its memory."""
+    rows = [(i, f"{prose(i, 60)} {prose(9, 50)}") for i in range(3)]
+    pipeline.drop_repeats(spark, docs(spark, rows), "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_all_stages_in_a_row(spark, tmp_path):
     good = [(i, prose(i, 100 + i)) for i in range(5)]
     rows = [*good, (8, good[2][1]), (None, good[3][1]), (9, "Home | Shop | Login"), (10, None)]
